@@ -114,8 +114,9 @@ def number_exposures(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> Data
     offsets = slice_sizes.select(
         "client_id", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
+    # Rows equal in time and arm may be numbered either way; the event id makes it repeatable.
     within = Window.partitionBy("client_id", "_slice").orderBy(
-        ts.asc_nulls_last(), arm.asc_nulls_last()
+        ts.asc_nulls_last(), arm.asc_nulls_last(), F.col("event_id").asc_nulls_last()
     )
     return (
         exposures.withColumn("_local", F.row_number().over(within))

@@ -1,0 +1,5 @@
+SELECT arm, total_orders AS orders,
+       CASE WHEN valued_orders > 0 THEN revenue::DOUBLE / valued_orders END AS avg_order_total
+FROM (SELECT arm, COUNT(*)::BIGINT AS total_orders, COUNT(order_total) AS valued_orders,
+             SUM(order_total) AS revenue
+      FROM order_vals GROUP BY arm)

@@ -1,0 +1 @@
+SELECT arm, base_users, total_orders, cr, aov, rpu FROM metrics

@@ -1,0 +1 @@
+SELECT arm, base_users FROM pop

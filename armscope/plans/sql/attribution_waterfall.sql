@@ -1,0 +1,13 @@
+, attribution AS (
+    SELECT round(b.rpu * 100) / 100 + 0.0 AS rpu_b,
+           round((b.rpu - a.rpu) * 100) / 100 + 0.0 AS total_rpu_delta,
+           round((b.cr - a.cr) * a.aov * 100) / 100 + 0.0 AS conversion_rate_impact,
+           round(b.cr * (b.aov - a.aov) * 100) / 100 + 0.0 AS aov_impact
+    FROM metrics a JOIN metrics b ON a.arm = 'a' AND b.arm = 'b'
+)
+SELECT 1 AS position, 'Conversion Drop' AS step, 'relative' AS measure, conversion_rate_impact AS value,
+       '$' || printf('%.2f', conversion_rate_impact) AS text FROM attribution
+UNION ALL
+SELECT 2, 'AOV Drift', 'relative', aov_impact, '$' || printf('%.2f', aov_impact) FROM attribution
+UNION ALL
+SELECT 3, 'Net RPU Delta', 'total', total_rpu_delta, '$' || printf('%.2f', total_rpu_delta) FROM attribution

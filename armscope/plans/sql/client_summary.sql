@@ -1,0 +1,12 @@
+, client_revenue AS (
+    SELECT o.client_id, COUNT(*)::BIGINT AS orders, SUM(s.order_value) AS revenue
+    FROM (SELECT DISTINCT client_id, order_id FROM client_orders WHERE order_id IS NOT NULL) o
+    JOIN (SELECT order_id, SUM(value) AS order_value FROM order_line_items GROUP BY order_id) s
+      ON o.order_id = s.order_id
+    GROUP BY o.client_id
+)
+SELECT f.client_id, f.arm, f.has_sc::INTEGER AS has_sc, f.has_atc::INTEGER AS has_atc,
+       f.has_co::INTEGER AS has_co, f.max_depth,
+       COALESCE(r.orders, 0)::BIGINT AS orders,
+       CAST(COALESCE(r.revenue, 0) AS DECIMAL(28, 2)) AS revenue
+FROM feat f LEFT JOIN client_revenue r ON f.client_id = r.client_id

@@ -1,0 +1,10 @@
+, seg AS (
+    SELECT arm, CASE WHEN has_sc = 1 THEN 'Size Selector' ELSE 'Default Bypasser' END AS user_segment,
+           COUNT(*)::BIGINT AS n, SUM(has_atc)::BIGINT AS atc, SUM(has_co)::BIGINT AS co
+    FROM feat GROUP BY 1, 2
+)
+SELECT arm, user_segment, n AS segment_user_count,
+       ((20000 * atc + n) // (2 * n))::DOUBLE / 100 AS atc_rate_pct,
+       ((20000 * co + n) // (2 * n))::DOUBLE / 100 AS purchase_rate_pct
+FROM seg
+ORDER BY arm NULLS LAST, user_segment NULLS LAST

@@ -1,0 +1,14 @@
+, report_rows AS (
+    SELECT (SELECT COUNT(*) FROM pop) AS funnel,
+           (SELECT COUNT(*) FROM arm_stats) AS revenue,
+           (SELECT COUNT(*) FROM (SELECT DISTINCT arm, has_sc FROM feat)) AS conditional,
+           (SELECT COUNT(*) FROM (SELECT arm FROM feat GROUP BY arm HAVING MAX(has_scroll) = 1)) AS scroll,
+           (SELECT COUNT(*) FROM (SELECT DISTINCT arm, device FROM valid)) AS device,
+           (SELECT COUNT(*) FROM metrics a JOIN metrics b ON a.arm = 'a' AND b.arm = 'b') AS attribution
+    )
+SELECT 'funnel' AS report, funnel::BIGINT AS row_count FROM report_rows
+UNION ALL SELECT 'revenue', revenue::BIGINT FROM report_rows
+UNION ALL SELECT 'conditional', conditional::BIGINT FROM report_rows
+UNION ALL SELECT 'scroll', (5 * scroll)::BIGINT FROM report_rows
+UNION ALL SELECT 'device', device::BIGINT FROM report_rows
+UNION ALL SELECT 'attribution', attribution::BIGINT FROM report_rows

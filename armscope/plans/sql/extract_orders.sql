@@ -1,0 +1 @@
+SELECT client_id, arm, order_id FROM client_orders

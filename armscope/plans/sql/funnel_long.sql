@@ -1,0 +1,12 @@
+, counts AS (
+    SELECT arm, COUNT(*)::BIGINT AS n, SUM(has_sc)::BIGINT AS sc, SUM(has_atc)::BIGINT AS atc,
+           SUM(has_co)::BIGINT AS co
+    FROM feat GROUP BY arm
+),
+long AS (
+    SELECT arm, 'Size Changed' AS Metric, ((20000 * sc + n) // (2 * n))::DOUBLE / 100 AS Percentage FROM counts
+    UNION ALL SELECT arm, 'Add To Cart', ((20000 * atc + n) // (2 * n))::DOUBLE / 100 FROM counts
+    UNION ALL SELECT arm, 'Conversion', ((20000 * co + n) // (2 * n))::DOUBLE / 100 FROM counts
+)
+SELECT g.arm, g.Metric, g.Percentage, l.arm_label AS Arm_Label
+FROM long g LEFT JOIN arm_labels l ON g.arm = l.arm

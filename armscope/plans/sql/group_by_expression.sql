@@ -1,0 +1,3 @@
+SELECT arm, CASE WHEN has_sc = 1 THEN 'Size Selector' ELSE 'Default Bypasser' END AS user_segment,
+       COUNT(*)::BIGINT AS clients
+FROM feat GROUP BY 1, 2

@@ -1,0 +1,2 @@
+SELECT a.arm AS arm_a, b.arm AS arm_b, a.base_users AS users_a, b.base_users AS users_b
+FROM pop a JOIN pop b ON a.arm = 'a' AND b.arm = 'b'

@@ -1,0 +1,3 @@
+, rows_per_arm AS (SELECT arm, SUM(valid_rows)::BIGINT AS valid_event_rows FROM feat GROUP BY arm)
+SELECT r.arm, r.valid_event_rows, p.base_users, r.valid_event_rows::DOUBLE / p.base_users AS events_per_user
+FROM rows_per_arm r JOIN pop p ON r.arm = p.arm

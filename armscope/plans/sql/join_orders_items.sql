@@ -1,0 +1,2 @@
+SELECT o.client_id, o.arm, o.order_id, i.line_number, i.value
+FROM client_orders o JOIN order_line_items i ON o.order_id = i.order_id

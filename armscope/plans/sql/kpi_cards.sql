@@ -1,0 +1,27 @@
+, conv AS (
+    SELECT arm, ((20000 * SUM(has_co) + COUNT(*)) // (2 * COUNT(*)))::DOUBLE / 100 AS cr FROM feat GROUP BY arm
+),
+rpu AS (
+    SELECT arm, (sign(c) * ((2 * abs(c) + base_users) // (2 * base_users)))::DOUBLE / 100 AS rpu
+    FROM (SELECT arm, base_users, CAST(revenue * 100 AS HUGEINT) AS c FROM arm_stats)
+),
+side AS (
+    SELECT (SELECT cr FROM conv WHERE arm = 'a') AS cr_a, (SELECT cr FROM conv WHERE arm = 'b') AS cr_b,
+           (SELECT rpu FROM rpu WHERE arm = 'a') AS rpu_a, (SELECT rpu FROM rpu WHERE arm = 'b') AS rpu_b
+),
+summary AS (
+    SELECT cr_a, cr_b, round((cr_b - cr_a) * 100) / 100 + 0.0 AS cr_delta,
+           rpu_a, rpu_b, round((rpu_b - rpu_a) * 100) / 100 + 0.0 AS rpu_delta
+    FROM side
+)
+SELECT 'ARM A CONV RATE' AS label, printf('%.2f%%', cr_a + 0.0) AS value,
+       NULL::VARCHAR AS delta, NULL::VARCHAR AS direction FROM summary
+UNION ALL
+SELECT 'ARM B CONV RATE', printf('%.2f%%', cr_b + 0.0), printf('%+.2f%%', cr_delta),
+       CASE WHEN cr_delta IS NULL THEN NULL WHEN cr_delta < 0 THEN 'down' ELSE 'up' END FROM summary
+UNION ALL
+SELECT 'ARM A REV/USER', printf('$%.2f', rpu_a + 0.0), NULL, NULL FROM summary
+UNION ALL
+SELECT 'ARM B REV/USER', printf('$%.2f', rpu_b + 0.0),
+       CASE WHEN rpu_delta < 0 THEN '-' ELSE '+' END || '$' || printf('%.2f', abs(rpu_delta)),
+       CASE WHEN rpu_delta IS NULL THEN NULL WHEN rpu_delta < 0 THEN 'down' ELSE 'up' END FROM summary

@@ -1,0 +1,17 @@
+, conv AS (
+    SELECT arm, ((20000 * SUM(has_co) + COUNT(*)) // (2 * COUNT(*)))::DOUBLE / 100 AS cr FROM feat GROUP BY arm
+),
+rpu AS (
+    SELECT arm, (sign(c) * ((2 * abs(c) + base_users) // (2 * base_users)))::DOUBLE / 100 AS rpu
+    FROM (SELECT arm, base_users, CAST(revenue * 100 AS HUGEINT) AS c FROM arm_stats)
+),
+side AS (
+    SELECT (SELECT cr FROM conv WHERE arm = 'a') AS cr_a, (SELECT cr FROM conv WHERE arm = 'b') AS cr_b,
+           (SELECT rpu FROM rpu WHERE arm = 'a') AS rpu_a, (SELECT rpu FROM rpu WHERE arm = 'b') AS rpu_b
+),
+summary AS (
+    SELECT cr_a, cr_b, round((cr_b - cr_a) * 100) / 100 + 0.0 AS cr_delta,
+           rpu_a, rpu_b, round((rpu_b - rpu_a) * 100) / 100 + 0.0 AS rpu_delta
+    FROM side
+)
+SELECT cr_a, cr_b, cr_delta, rpu_a, rpu_b, rpu_delta FROM summary

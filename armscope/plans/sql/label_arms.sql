@@ -1,0 +1,2 @@
+SELECT p.arm, p.base_users, l.arm_label AS Arm_Label
+FROM pop p LEFT JOIN arm_labels l ON p.arm = l.arm

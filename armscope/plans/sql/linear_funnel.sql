@@ -1,0 +1,13 @@
+, counts AS (
+    SELECT arm, COUNT(*)::BIGINT AS n,
+           SUM(has_pv)::BIGINT AS pv, SUM(has_sc)::BIGINT AS sc, SUM(has_atc)::BIGINT AS atc,
+           SUM(has_ci)::BIGINT AS ci, SUM(has_co)::BIGINT AS co
+    FROM feat GROUP BY arm
+)
+SELECT arm, n AS base_users, pv AS page_viewed, sc AS size_changed,
+       ((20000 * sc + n) // (2 * n))::DOUBLE / 100 AS size_changed_pct,
+       atc, ((20000 * atc + n) // (2 * n))::DOUBLE / 100 AS atc_pct,
+       ci AS checkout_initiated, co AS completed,
+       ((20000 * co + n) // (2 * n))::DOUBLE / 100 AS conversion_pct
+FROM counts
+ORDER BY arm NULLS LAST

@@ -1,0 +1 @@
+SELECT arm, order_id, order_total FROM order_vals

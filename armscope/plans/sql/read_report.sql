@@ -1,0 +1,13 @@
+, cents AS (
+    SELECT arm, base_users, total_orders, valued_orders, revenue,
+           CAST(revenue * 100 AS HUGEINT) AS c
+    FROM arm_stats
+)
+SELECT arm, base_users, total_orders,
+       CASE WHEN valued_orders > 0
+            THEN (sign(c) * ((2 * abs(c) + valued_orders) // (2 * valued_orders)))::DOUBLE / 100 END
+           AS avg_order_value_aov,
+       revenue::DOUBLE AS total_revenue,
+       (sign(c) * ((2 * abs(c) + base_users) // (2 * base_users)))::DOUBLE / 100 AS revenue_per_user_rpu
+FROM cents
+ORDER BY arm NULLS LAST

@@ -1,0 +1,15 @@
+, reach AS (
+    SELECT arm, COUNT(*)::BIGINT AS n, MAX(has_scroll) AS scrolled,
+           COUNT(*) FILTER (WHERE has_scroll = 1 AND max_depth >= 10)::BIGINT AS r10,
+           COUNT(*) FILTER (WHERE has_scroll = 1 AND max_depth >= 25)::BIGINT AS r25,
+           COUNT(*) FILTER (WHERE has_scroll = 1 AND max_depth >= 50)::BIGINT AS r50,
+           COUNT(*) FILTER (WHERE has_scroll = 1 AND max_depth >= 75)::BIGINT AS r75,
+           COUNT(*) FILTER (WHERE has_scroll = 1 AND max_depth >= 100)::BIGINT AS r100
+    FROM feat GROUP BY arm
+),
+shown AS (SELECT * FROM reach WHERE scrolled = 1)
+SELECT arm, '10%' AS Depth, ((20000 * r10 + n) // (2 * n))::DOUBLE / 100 AS Reach_Pct FROM shown
+UNION ALL SELECT arm, '25%', ((20000 * r25 + n) // (2 * n))::DOUBLE / 100 FROM shown
+UNION ALL SELECT arm, '50%', ((20000 * r50 + n) // (2 * n))::DOUBLE / 100 FROM shown
+UNION ALL SELECT arm, '75%', ((20000 * r75 + n) // (2 * n))::DOUBLE / 100 FROM shown
+UNION ALL SELECT arm, '100%', ((20000 * r100 + n) // (2 * n))::DOUBLE / 100 FROM shown

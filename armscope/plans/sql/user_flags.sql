@@ -1,0 +1 @@
+SELECT client_id, arm, has_sc::INTEGER AS has_sc, has_atc::INTEGER AS has_atc, has_co::INTEGER AS has_co FROM feat

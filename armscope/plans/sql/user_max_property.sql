@@ -1,0 +1 @@
+SELECT client_id, arm, max_depth FROM feat WHERE has_scroll = 1
