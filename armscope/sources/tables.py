@@ -50,6 +50,8 @@ def read_table(
         df = (
             reader.option("header", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", False)
             .option("mode", "PERMISSIVE")
             .csv(path)
