@@ -10,6 +10,7 @@ manifest of what it saved.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,40 +38,51 @@ class SharedTables:
     totals: DataFrame
 
 
+def collapse_devices(device_features: DataFrame) -> DataFrame:
+    """Per-client features from per-(client, device) features: flags and depth are maxima,
+    row counts add up."""
+    flags = ("has_pv", "has_sc", "has_atc", "has_ci", "has_co", "has_scroll")
+    return device_features.groupBy("client_id", "arm").agg(
+        *[F.max(c).alias(c) for c in flags],
+        F.max("max_depth").alias("max_depth"),
+        F.sum("valid_rows").alias("valid_rows"),
+    )
+
+
 def shared_tables(
-    events: DataFrame, line_items: DataFrame, cfg: ExperimentConfig = DEFAULT
+    events: DataFrame,
+    line_items: DataFrame,
+    cfg: ExperimentConfig = DEFAULT,
+    stage: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
 ) -> SharedTables:
-    """Plan the shared tables from raw inputs.
+    """Build the shared tables from raw inputs.
 
-    Per-client features are derived from the per-(client, device) features, so the
-    valid-traffic scan runs once for both.
+    ``stage`` is applied to each table as it is built (the job writes it out and reads it
+    back); later tables are built from the staged ones, so each of the three event scans –
+    exposures, valid traffic, completed checkouts – runs once.
     """
-    assignments = cohort.assign_arms(events, cfg)
-    device_features = cohort.client_features(events, assignments, cfg, by=["device"])
-    features = device_features.groupBy("client_id", "arm").agg(
-        *[F.max(c).alias(c) for c in ("has_pv", "has_sc", "has_atc", "has_ci", "has_co", "has_scroll")],
-        F.max("max_depth").alias("max_depth"),
-        F.sum("valid_rows").alias("valid_rows"),
+    assignments = stage(cohort.assign_arms(events, cfg), "assignments")
+    device_features = stage(
+        cohort.client_features(events, assignments, cfg, by=["device"]), "client_device_features"
+    )
+    features = stage(collapse_devices(device_features), "client_features")
+    totals = stage(
+        orders.order_totals(orders.extract_orders(events, assignments, cfg), line_items),
+        "order_totals",
     )
-    totals = orders.order_totals(orders.extract_orders(events, assignments, cfg), line_items)
     return SharedTables(features, device_features, cohort.arm_population(features), totals)
 
 
-def materialize(spark: SparkSession, tables: SharedTables, folder: str) -> SharedTables:
-    """Write the shared tables under ``folder`` and read them back, cutting the lineage."""
+def staged_in(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A ``stage`` function writing each table as Parquet under ``folder`` and reading it
+    back, which cuts the lineage at that table."""
 
     def stage(df: DataFrame, name: str) -> DataFrame:
         path = f"{folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    features = stage(tables.features, "client_features")
-    return SharedTables(
-        features=features,
-        device_features=stage(tables.device_features, "client_device_features"),
-        population=cohort.arm_population(features),
-        totals=stage(tables.totals, "order_totals"),
-    )
+    return stage
 
 
 def report_frames(tables: SharedTables, cfg: ExperimentConfig = DEFAULT) -> dict[str, DataFrame]:
@@ -114,7 +126,7 @@ def run_reports(
     earlier runs) and return the manifest."""
     staging = work_dir(spark, "report-job")
     try:
-        tables = materialize(spark, shared_tables(events, line_items, cfg), staging)
+        tables = shared_tables(events, line_items, cfg, staged_in(spark, staging))
         return save_reports(spark, report_frames(tables, cfg), out_dir)
     finally:
         _remove_own_folder(spark, staging)
