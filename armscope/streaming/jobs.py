@@ -286,23 +286,35 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def _event_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's event log as a stream: a folder of part files named like the table,
+    or a single file of that name among the folder's other tables."""
+    table = f"{data_dir.rstrip('/')}/{EVENTS_FILE}"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return read_event_stream(spark, table, "*.parquet")
+    return read_event_stream(spark, data_dir, EVENTS_FILE)
+
+
 def assignment_stream(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Stream the folder's event log into a client → arm table; returns the table."""
     table_dir, checkpoint = _folders(spark, "assignment-stream")
-    events = read_event_stream(spark, data_dir, EVENTS_FILE)
+    events = _event_source(spark, data_dir)
     return run_assignment_stream(spark, events, table_dir, checkpoint, cfg)
 
 
 def funnel_stream(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Stream the folder's event log into the per-arm funnel; returns the table."""
     table_dir, checkpoint = _folders(spark, "funnel-stream")
-    events = read_event_stream(spark, data_dir, EVENTS_FILE)
+    events = _event_source(spark, data_dir)
     return run_funnel_stream(spark, events, table_dir, checkpoint, cfg)
 
 
 def revenue_stream(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Stream the folder's event log against its line items into per-arm revenue."""
     table_dir, checkpoint = _folders(spark, "revenue-stream")
-    events = read_event_stream(spark, data_dir, EVENTS_FILE)
+    events = _event_source(spark, data_dir)
     line_items = read_line_items(spark, f"{data_dir.rstrip('/')}/{LINE_ITEMS_FILE}")
     return run_revenue_stream(spark, events, line_items, table_dir, checkpoint, cfg)
