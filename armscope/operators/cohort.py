@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armscope.config import DEFAULT, ExperimentConfig
+from armscope.functions.numeric import percent
 from armscope.functions.payload import as_decimal_double, payload_text
 
 
@@ -81,6 +82,34 @@ def assign_arms(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame
     )
 
 
+def arm_crossover(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Per arm of first exposure: ``exposed_clients`` (assigned clients, any traffic quality),
+    ``crossed_clients`` (those with a later exposure naming a different arm) and
+    ``crossed_pct``.
+
+    The reports keep every client in its first arm; this measures how many of them also
+    saw the other experience, which dilutes the measured difference between arms.
+    """
+    arm = payload_text("event_data", cfg.arm_key)
+    per_client = (
+        events.filter((F.col("event_name") == cfg.exposure_event) & F.col("client_id").isNotNull())
+        .select("client_id", _first_exposure_key(F.col("ingestion_timestamp"), arm).alias("exposure"), arm.alias("arm"))
+        .groupBy("client_id")
+        .agg(F.min("exposure").alias("first"), F.count_distinct("arm").alias("arms_seen"))
+        .filter(F.col("first.arm").isNotNull())
+    )
+    counts = per_client.groupBy(F.col("first.arm").alias("arm")).agg(
+        F.count(F.lit(1)).alias("exposed_clients"),
+        F.count_if(F.col("arms_seen") > 1).alias("crossed_clients"),
+    )
+    return counts.select(
+        "arm",
+        "exposed_clients",
+        "crossed_clients",
+        percent(F.col("crossed_clients"), F.col("exposed_clients")).alias("crossed_pct"),
+    )
+
+
 def number_exposures(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Each exposure (non-NULL client) numbered from 1 within its client, by ingestion time
     (NULL last), then arm (NULL last): ``event_id, client_id, ingestion_timestamp, arm, rn``.

@@ -51,12 +51,19 @@ def _features(spark, data_dir, cfg, by=()):
     return cohort.client_features(events, assignments, cfg, by=by)
 
 
-def _totals_and_population(spark, data_dir, cfg):
+def _revenue_inputs(spark, data_dir, cfg):
+    """Per-client features, order totals and base users, built from one read of each table
+    so the plans share their scans and exchanges."""
     events, assignments = _assigned(spark, data_dir, cfg)
+    features = cohort.client_features(events, assignments, cfg)
     totals = orders.order_totals(
         orders.extract_orders(events, assignments, cfg), line_items_of(spark, data_dir)
     )
-    population = cohort.arm_population(cohort.client_features(events, assignments, cfg))
+    return features, totals, cohort.arm_population(features)
+
+
+def _totals_and_population(spark, data_dir, cfg):
+    _, totals, population = _revenue_inputs(spark, data_dir, cfg)
     return totals, population
 
 
@@ -98,6 +105,11 @@ def user_max_property(spark: SparkSession, data_dir: str, cfg: ExperimentConfig
     return cohort.user_max_property(_features(spark, data_dir, cfg))
 
 
+def arm_crossover(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Per first arm: assigned clients and how many were later shown another arm."""
+    return cohort.arm_crossover(events_of(spark, data_dir), cfg)
+
+
 def row_number(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Each client's exposures numbered by ingestion time; 1 sets the arm."""
     return cohort.number_exposures(events_of(spark, data_dir), cfg)
@@ -337,8 +349,7 @@ def label_arms(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAU
 
 def kpi_summary(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Headline conversion and revenue-per-user figures, control versus variant."""
-    features = _features(spark, data_dir, cfg)
-    totals, population = _totals_and_population(spark, data_dir, cfg)
+    features, totals, population = _revenue_inputs(spark, data_dir, cfg)
     return shaping.kpi_summary(
         reports.linear_funnel(features), reports.revenue_metrics(totals, population), cfg
     )
