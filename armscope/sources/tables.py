@@ -45,19 +45,14 @@ def read_table(
     if missing:
         raise MissingColumnError(f"{path} lacks required column(s): {', '.join(missing)}")
     present = T.StructType([f for f in schema.fields if f.name in found])
-    reader = spark.read.schema(present)
     if kind == "csv":
-        df = (
-            reader.option("header", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("enforceSchema", False)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
+        # The header decides the column order; extra columns are read as text and dropped.
+        by_header = T.StructType(
+            [present[n] if n in present.names else T.StructField(n, T.StringType()) for n in found]
         )
+        df = read_csv(spark, path, by_header)
     else:
-        df = reader.format(kind).load(path)
+        df = spark.read.schema(present).format(kind).load(path)
     return df.select(
         *[
             F.col(f.name) if f.name in found else F.lit(None).cast(f.dataType).alias(f.name)
@@ -66,6 +61,24 @@ def read_table(
     )
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A headed CSV export with RFC-4180 quoting (JSON payloads survive inside quoted
+    fields), blanks around values kept.
+
+    With ``schema`` the header is checked against it by name; without one the types are
+    inferred, which costs an extra pass over the file – pass a schema for large inputs.
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(schema).option("enforceSchema", False).csv(path)
+
+
 def read_event_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The clickstream: one row per delivered event, all columns typed as declared."""
     return read_table(spark, path, schemas.EVENT_LOG, schemas.EVENT_LOG_REQUIRED, fmt)

@@ -26,7 +26,7 @@ from armscope.config import DEFAULT, ExperimentConfig
 from armscope.functions.payload import as_whole_bigint, payload_text
 from armscope.operators import orders, reports
 from armscope.session import work_dir
-from armscope.sources.schemas import EVENT_LOG
+from armscope.sources.schemas import EVENT_LOG, LINEAR_FUNNEL, REVENUE_METRICS
 from armscope.sources.tables import read_line_items
 
 
@@ -96,13 +96,18 @@ def read_event_stream(
     return reader.parquet(source_dir)
 
 
-def _exposure_key(events: DataFrame, cfg: ExperimentConfig) -> Column:
+def _exposure_key(cfg: ExperimentConfig) -> Column:
     # Ordered like the batch assignment: time (NULL last), then arm (NULL last).
     ts = F.col("ingestion_timestamp")
     arm = payload_text("event_data", cfg.arm_key)
     return F.when(
         F.col("event_name") == cfg.exposure_event,
-        F.struct(ts.isNull().alias("ts_missing"), ts.alias("ts"), arm.isNull().alias("arm_missing"), arm.alias("arm")),
+        F.struct(
+            ts.isNull().alias("ts_missing"),
+            ts.alias("ts"),
+            arm.isNull().alias("arm_missing"),
+            arm.alias("arm"),
+        ),
     )
 
 
@@ -125,7 +130,7 @@ def client_state(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFram
         events.filter(F.col("client_id").isNotNull())
         .groupBy("client_id")
         .agg(
-            F.min(_exposure_key(events, cfg)).alias("first_exposure"),
+            F.min(_exposure_key(cfg)).alias("first_exposure"),
             _valid_flag(cfg).alias("has_valid"),
             _valid_flag(cfg, cfg.page_view_event).alias("has_pv"),
             _valid_flag(cfg, cfg.size_event).alias("has_sc"),
@@ -156,7 +161,7 @@ def client_order_state(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> Da
         .withColumn("order_id", F.explode(keys))
         .groupBy("client_id", "order_id")
         .agg(
-            F.min(_exposure_key(events, cfg)).alias("first_exposure"),
+            F.min(_exposure_key(cfg)).alias("first_exposure"),
             _valid_flag(cfg).alias("has_valid"),
         )
     )
@@ -226,8 +231,6 @@ def run_funnel_stream(
     trigger: dict | None = None,
 ) -> DataFrame:
     """Keep the per-arm linear funnel current; returns the table once the trigger ends."""
-    from armscope.sources.schemas import LINEAR_FUNNEL
-
     table = SnapshotTable(spark, table_dir, LINEAR_FUNNEL)
     return _run(
         spark,
@@ -250,8 +253,6 @@ def run_revenue_stream(
 ) -> DataFrame:
     """Keep the per-arm revenue metrics current against the line-item table; returns the
     table once the trigger ends."""
-    from armscope.sources.schemas import REVENUE_METRICS
-
     def derive(batch: DataFrame) -> DataFrame:
         clients = _assigned(batch.filter(F.col("order_id").isNull()))
         population = (
