@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from armscope.config import DEFAULT, ExperimentConfig
 from armscope.operators import cohort, orders, reports
 from armscope.session import work_dir
-from armscope.sources.reports import REPORT_NAMES, read_report, write_report
+from armscope.sources.reports import REPORT_NAMES, write_report
 from armscope.sources.tables import read_event_log, read_line_items
 
 MANIFEST_SCHEMA = T.StructType(
@@ -101,11 +101,8 @@ def report_frames(tables: SharedTables, cfg: ExperimentConfig = DEFAULT) -> dict
 
 def save_reports(spark: SparkSession, frames: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Save each report under ``out_dir`` and return the manifest ``report, row_count``,
-    counted from what was saved."""
-    counts = []
-    for name, frame in frames.items():
-        write_report(frame, f"{out_dir.rstrip('/')}/{name}")
-        counts.append((name, read_report(spark, out_dir, name).count()))
+    the rows written for each."""
+    counts = [(name, write_report(frame, f"{out_dir.rstrip('/')}/{name}")) for name, frame in frames.items()]
     return spark.createDataFrame(counts, MANIFEST_SCHEMA)
 
 

@@ -8,7 +8,8 @@ so a run that stopped part way never passes for a complete report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armscope.sources import schemas
@@ -52,13 +53,19 @@ class ReportMissingError(FileNotFoundError):
     """A saved report is absent or was never completely written."""
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Save a report as one headed CSV folder at ``path``, replacing any earlier copy.
+def write_report(df: DataFrame, path: str) -> int:
+    """Save a report as one headed CSV folder at ``path``, replacing any earlier copy, and
+    return the number of rows written.
 
     Reports are small (one row per arm, or per arm and device), so a single part file
-    keeps them easy to hand on. The caller's row order is kept.
+    keeps them easy to hand on. The caller's row order is kept. Rows are counted as they
+    are written (a Spark observation), so no second pass is needed.
     """
-    df.coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    written = Observation("report_rows")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode(
+        "overwrite"
+    ).options(**_CSV_OPTIONS).csv(path)
+    return int(written.get["rows"])
 
 
 def _jvm_fs(spark: SparkSession, path: str):
