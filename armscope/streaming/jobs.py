@@ -115,32 +115,55 @@ def _valid(cfg: ExperimentConfig) -> Column:
     return F.col("session_traffic_quality") == cfg.valid_quality
 
 
-def _valid_flag(cfg: ExperimentConfig, event: str | None = None) -> Column:
-    cond = _valid(cfg) if event is None else _valid(cfg) & (F.col("event_name") == event)
-    return F.max(F.when(cond, 1).otherwise(0))
+def _valid_flag(cfg: ExperimentConfig) -> Column:
+    return F.max(F.when(_valid(cfg), 1).otherwise(0))
+
+
+# Flags kept per client; bit 0 is "has any valid event", bit i+1 the i-th activity.
+_FLAGS = ("has_valid", "has_pv", "has_sc", "has_atc", "has_ci", "has_co")
+
+
+def _activity_code(cfg: ExperimentConfig) -> Column:
+    name = F.col("event_name")
+    events = (
+        cfg.page_view_event,
+        cfg.size_event,
+        cfg.cart_event,
+        cfg.checkout_start_event,
+        cfg.purchase_event,
+    )
+    code = F.lit(1)
+    for position, event in reversed(list(enumerate(events, start=1))):
+        code = F.when(name == event, F.lit(1 | (1 << position))).otherwise(code)
+    return F.when(_valid(cfg), code).otherwise(F.lit(0))
 
 
 def client_state(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
-    """Streaming per-client state: first exposure and valid-activity flags.
+    """Streaming per-client state: ``client_id, first_exposure, activity``.
 
-    Columns: ``client_id, first_exposure, has_valid, has_pv, has_sc, has_atc, has_ci,
-    has_co``.
+    ``activity`` holds the valid-activity flags as bits (one bitwise OR per client, so the
+    state stays one integer); ``_decode_activity`` turns them into ``has_valid, has_pv,
+    has_sc, has_atc, has_ci, has_co``.
     """
     return (
         events.filter(F.col("client_id").isNotNull())
         .groupBy("client_id")
         .agg(
             F.min(_exposure_key(cfg)).alias("first_exposure"),
-            _valid_flag(cfg).alias("has_valid"),
-            _valid_flag(cfg, cfg.page_view_event).alias("has_pv"),
-            _valid_flag(cfg, cfg.size_event).alias("has_sc"),
-            _valid_flag(cfg, cfg.cart_event).alias("has_atc"),
-            _valid_flag(cfg, cfg.checkout_start_event).alias("has_ci"),
-            _valid_flag(cfg, cfg.purchase_event).alias("has_co"),
+            F.bit_or(_activity_code(cfg)).alias("activity"),
         )
     )
 
 
+def _decode_activity(state: DataFrame) -> DataFrame:
+    bits = F.col("activity")
+    return state.select(
+        "client_id",
+        "first_exposure",
+        *[(bits.bitwiseAND(F.lit(1 << i)) != 0).cast("int").alias(flag) for i, flag in enumerate(_FLAGS)],
+    )
+
+
 def client_order_state(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Streaming state keyed by (client, reported order).
 
@@ -211,7 +234,7 @@ def run_assignment_stream(
     return _run(
         spark,
         client_state(events, cfg),
-        lambda batch: _assigned(batch).select("client_id", "arm"),
+        lambda batch: _assigned(_decode_activity(batch)).select("client_id", "arm"),
         table,
         checkpoint,
         trigger or {"availableNow": True},
@@ -235,7 +258,7 @@ def run_funnel_stream(
     return _run(
         spark,
         client_state(events, cfg),
-        lambda batch: reports.linear_funnel(_features(batch)),
+        lambda batch: reports.linear_funnel(_features(_decode_activity(batch))),
         table,
         checkpoint,
         trigger or {"availableNow": True},
