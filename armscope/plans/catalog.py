@@ -139,7 +139,7 @@ def join_events_assignment(
 ) -> DataFrame:
     """All events of assigned clients, any traffic quality, with the arm."""
     events, assignments = _assigned(spark, data_dir, cfg)
-    return cohort.events_with_arm(events, assignments).select(
+    return cohort.events_with_arm(events, assignments, cfg).select(
         "event_id", "client_id", "event_name", "session_traffic_quality", "arm"
     )
 

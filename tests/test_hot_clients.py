@@ -1,0 +1,27 @@
+"""Tagging events with arms gives the same rows whether or not busy clients are salted."""
+
+from __future__ import annotations
+
+from armscope.config import ExperimentConfig
+from armscope.operators import cohort
+from armscope.plans import catalog
+from tests.conftest import assert_same_rows, data_dir
+
+# A threshold low enough that the busiest clients in the dirty tables count as hot.
+SALTED = ExperimentConfig(hot_client_rows=200, hot_client_salts=7)
+
+
+def test_hot_clients_are_found(spark):
+    events = catalog.events_of(spark, data_dir("odd"))
+    hot = {r.client_id for r in cohort.hot_clients(events, SALTED).collect()}
+    counts = events.groupBy("client_id").count().filter("count > 200").collect()
+    assert hot == {r.client_id for r in counts if r.client_id is not None}
+    assert hot
+
+
+def test_salted_join_equals_plain_join(spark):
+    events = catalog.events_of(spark, data_dir("odd"))
+    assignments = cohort.assign_arms(events)
+    plain = events.join(assignments, "client_id")
+    for salted in (cohort.events_with_arm(events, assignments, SALTED), cohort.events_with_arm(events, assignments)):
+        assert_same_rows(salted.select(*plain.columns).collect(), plain.collect())
