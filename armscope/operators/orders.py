@@ -36,8 +36,12 @@ def extract_orders(
     An unparseable id stays as one NULL row per client; two clients reporting one order
     give two rows.
     """
-    checkouts = checkout_order_ids(valid_traffic(events, cfg), cfg).select("client_id", "order_id")
-    return checkouts.join(assignments, "client_id").select("client_id", "arm", "order_id").distinct()
+    # Repeats are removed before the join (a partial aggregate), so a client that fires
+    # many checkouts sends each distinct order once.
+    reported = (
+        checkout_order_ids(valid_traffic(events, cfg), cfg).select("client_id", "order_id").distinct()
+    )
+    return reported.join(assignments, "client_id").select("client_id", "arm", "order_id")
 
 
 def order_line_sums(line_items: DataFrame) -> DataFrame:
