@@ -57,14 +57,14 @@ def _first_exposure_key(ts: Column, arm: Column) -> Column:
     )
 
 
-def assign_arms(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
-    """One row per client whose first exposure names an arm: ``client_id, arm``.
+def first_exposures(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """One row per client whose first exposure names an arm: ``client_id, arm, exposed_at``.
 
     Exposures of any traffic quality count. The first exposure is the one with the
-    smallest ``ingestion_timestamp`` (NULL last), ties broken by arm (NULL last). A client
-    whose first exposure has no arm is left out even if a later one has an arm. The
-    minimum is an ordinary aggregate, so repeated rows change nothing and each task
-    combines its rows before the shuffle.
+    smallest ``ingestion_timestamp`` (NULL last), ties broken by arm (NULL last);
+    ``exposed_at`` is its time. A client whose first exposure has no arm is left out even
+    if a later one has an arm. The minimum is an ordinary aggregate, so repeated rows
+    change nothing and each task combines its rows before the shuffle.
     """
     exposures = events.filter(
         (F.col("event_name") == cfg.exposure_event) & F.col("client_id").isNotNull()
@@ -77,11 +77,19 @@ def assign_arms(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame
     return (
         exposures.groupBy("client_id")
         .agg(F.min("exposure").alias("first"))
-        .select("client_id", F.col("first.arm").alias("arm"))
+        .select(
+            "client_id", F.col("first.arm").alias("arm"), F.col("first.ts").alias("exposed_at")
+        )
         .filter(F.col("arm").isNotNull())
     )
 
 
+def assign_arms(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """One row per client whose first exposure names an arm: ``client_id, arm``
+    (see ``first_exposures``)."""
+    return first_exposures(events, cfg).select("client_id", "arm")
+
+
 def arm_crossover(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Per arm of first exposure: ``exposed_clients`` (assigned clients, any traffic quality),
     ``crossed_clients`` (those with a later exposure naming a different arm) and

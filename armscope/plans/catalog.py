@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armscope.config import DEFAULT, ExperimentConfig
-from armscope.operators import activity, cohort, orders, reports, shaping
+from armscope.operators import activity, cohort, orders, reports, shaping, significance, trend
 from armscope.plans import dashboard, report_job
 from armscope.session import work_dir
 from armscope.sources import tables
@@ -110,6 +110,19 @@ def arm_crossover(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DE
     return cohort.arm_crossover(events_of(spark, data_dir), cfg)
 
 
+def daily_arm_trend(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Per arm and ingestion day: new assigned clients, active valid clients, converters and
+    conversion percentage, to spot novelty effects and unbalanced exposure."""
+    events = events_of(spark, data_dir)
+    return trend.daily_arm_trend(events, cohort.first_exposures(events, cfg), cfg)
+
+
+def arm_significance(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Each arm's conversion against the control's: difference, 95% interval, two-proportion
+    z-test and p-value."""
+    return significance.conversion_significance(_features(spark, data_dir, cfg), cfg)
+
+
 def row_number(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Each client's exposures numbered by ingestion time; 1 sets the arm."""
     return cohort.number_exposures(events_of(spark, data_dir), cfg)

@@ -1,0 +1,47 @@
+, per_arm AS (
+    SELECT arm, COUNT(*)::BIGINT AS users, SUM(has_co)::BIGINT AS converters FROM feat GROUP BY arm
+),
+paired AS (
+    SELECT c.arm AS control_arm, v.arm AS variant_arm,
+           c.users AS control_users, v.users AS variant_users,
+           c.converters AS control_converters, v.converters AS variant_converters,
+           c.converters::DOUBLE / c.users::DOUBLE AS p1,
+           v.converters::DOUBLE / v.users::DOUBLE AS p2,
+           (c.converters + v.converters)::DOUBLE / (c.users::DOUBLE + v.users::DOUBLE) AS pooled
+    FROM per_arm c JOIN per_arm v ON c.arm = 'a' AND v.arm <> 'a'
+),
+tested AS (
+    SELECT *, p2 - p1 AS diff,
+           sqrt(pooled * (1.0::DOUBLE - pooled)
+                * (1.0::DOUBLE / control_users::DOUBLE + 1.0::DOUBLE / variant_users::DOUBLE)) AS se_pooled,
+           sqrt(p1 * (1.0::DOUBLE - p1) / control_users::DOUBLE
+                + p2 * (1.0::DOUBLE - p2) / variant_users::DOUBLE) AS se_unpooled
+    FROM paired
+),
+scored AS (
+    SELECT *, CASE WHEN se_pooled > 0 THEN diff / se_pooled END AS z FROM tested
+),
+halved AS (
+    SELECT *, abs(z) / sqrt(2.0::DOUBLE) AS x FROM scored
+),
+tailed AS (
+    SELECT *, 1.0::DOUBLE / (1.0::DOUBLE + 0.5::DOUBLE * x) AS t FROM halved
+),
+-- Two-sided normal tail: erfc(|z| / sqrt 2), Numerical Recipes' Chebyshev fit.
+probed AS (
+    SELECT *, t * exp(-x * x + (-1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418
+              + t * (-0.18628806 + t * (0.27886807 + t * (-1.13520398 + t * (1.48851587
+              + t * (-0.82215223 + t * 0.17087277)))))))))) AS pv
+    FROM tailed
+)
+SELECT control_arm, variant_arm, control_users, variant_users, control_converters, variant_converters,
+       ((20000 * control_converters + control_users) // (2 * control_users))::DOUBLE / 100 AS control_cr_pct,
+       ((20000 * variant_converters + variant_users) // (2 * variant_users))::DOUBLE / 100 AS variant_cr_pct,
+       round((diff * 100.0::DOUBLE) * 100.0::DOUBLE, 0) / 100.0 AS cr_delta_pct,
+       round(((diff - 1.959963984540054 * se_unpooled) * 100.0::DOUBLE) * 100.0::DOUBLE, 0) / 100.0 AS ci_low_pct,
+       round(((diff + 1.959963984540054 * se_unpooled) * 100.0::DOUBLE) * 100.0::DOUBLE, 0) / 100.0 AS ci_high_pct,
+       round(z * 10000.0::DOUBLE, 0) / 10000.0 AS z_score,
+       round(pv * 1000000.0::DOUBLE, 0) / 1000000.0 AS p_value,
+       pv < 0.05 AS significant
+FROM probed
+ORDER BY variant_arm NULLS LAST

@@ -18,6 +18,8 @@ ORDERED = {
     "scroll_reach",
     "device_breakdown",
     "order_by",
+    "daily_arm_trend",
+    "arm_significance",
 }
 
 
