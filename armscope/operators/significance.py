@@ -82,3 +82,54 @@ def conversion_significance(
         round_half_away(F.col("_p"), 6).alias("p_value"),
         (F.col("_p") < F.lit(1.0 - confidence)).alias("significant"),
     ).orderBy(F.col("variant_arm").asc_nulls_last())
+
+
+def sample_ratio_check(
+    assignments: DataFrame,
+    cfg: ExperimentConfig = DEFAULT,
+    control_share: float = 0.5,
+    alpha: float = 0.001,
+) -> DataFrame:
+    """Did the control and variant receive clients in the intended proportion?
+
+    One row: ``control_arm, variant_arm, control_clients, variant_clients`` (assigned
+    clients, any traffic quality), ``expected_control_pct`` (``control_share`` in
+    percent), ``control_pct`` (observed share of the two arms' clients), ``chi_square``
+    (goodness of fit, one degree of freedom), ``p_value`` and ``mismatch`` (``p_value``
+    below ``alpha``). A mismatch means randomisation or logging is broken and the
+    reports should not be trusted. With no client in either arm the statistics are NULL.
+
+    The assignment is counted per arm (one row per arm after a map-side partial count);
+    the two arms' counts are then read side by side by one conditional aggregate.
+    """
+    per_arm = assignments.groupBy("arm").agg(F.count(F.lit(1)).alias("clients"))
+    counts = per_arm.agg(
+        F.coalesce(F.sum(F.when(F.col("arm") == cfg.control_arm, F.col("clients"))), F.lit(0))
+        .cast("bigint")
+        .alias("control_clients"),
+        F.coalesce(F.sum(F.when(F.col("arm") == cfg.variant_arm, F.col("clients"))), F.lit(0))
+        .cast("bigint")
+        .alias("variant_clients"),
+    )
+    o1 = F.col("control_clients").cast("double")
+    o2 = F.col("variant_clients").cast("double")
+    n = o1 + o2
+    e1 = n * F.lit(control_share)
+    e2 = n * F.lit(1.0 - control_share)
+    chi = F.when(
+        n > 0, (o1 - e1) * (o1 - e1) / e1 + (o2 - e2) * (o2 - e2) / e2
+    )
+    p = two_sided_p(F.sqrt(chi))
+    return counts.select(
+        F.lit(cfg.control_arm).alias("control_arm"),
+        F.lit(cfg.variant_arm).alias("variant_arm"),
+        "control_clients",
+        "variant_clients",
+        F.lit(round(control_share * 100.0, 2)).alias("expected_control_pct"),
+        percent(
+            F.col("control_clients"), F.col("control_clients") + F.col("variant_clients")
+        ).alias("control_pct"),
+        round_half_away(chi, 4).alias("chi_square"),
+        round_half_away(p, 6).alias("p_value"),
+        (p < F.lit(alpha)).alias("mismatch"),
+    )

@@ -123,6 +123,12 @@ def arm_significance(spark: SparkSession, data_dir: str, cfg: ExperimentConfig =
     return significance.conversion_significance(_features(spark, data_dir, cfg), cfg)
 
 
+def sample_ratio_check(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Assigned clients of the control and variant against an even split, by a chi-square
+    test; a mismatch flags broken randomisation before the reports are read."""
+    return significance.sample_ratio_check(assign_arms(spark, data_dir, cfg), cfg)
+
+
 def row_number(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Each client's exposures numbered by ingestion time; 1 sets the arm."""
     return cohort.number_exposures(events_of(spark, data_dir), cfg)

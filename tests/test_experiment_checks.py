@@ -145,3 +145,46 @@ def test_daily_trend_by_hand(spark):
         ("b", day2, 1, 0, 0, None),
         ("b", None, 0, 1, 0, 0.0),
     ]
+
+
+def _assignments(spark, counts):
+    rows = [(f"{arm}-{i}", arm) for arm, n in counts.items() for i in range(n)]
+    return spark.createDataFrame(rows, "client_id string, arm string")
+
+
+@pytest.mark.parametrize(
+    "counts, share",
+    [
+        ({"a": 500, "b": 500}, 0.5),
+        ({"a": 5300, "b": 4700, "A": 9, "holdout": 40}, 0.5),
+        ({"a": 600, "b": 400}, 0.6),
+        ({"a": 3}, 0.5),
+        ({"holdout": 7}, 0.5),
+    ],
+)
+def test_sample_ratio_matches_formula(spark, counts, share):
+    got = significance.sample_ratio_check(_assignments(spark, counts), control_share=share).collect()
+    assert len(got) == 1
+    row = got[0]
+    o1, o2 = counts.get("a", 0), counts.get("b", 0)
+    assert (row.control_clients, row.variant_clients) == (o1, o2)
+    assert row.expected_control_pct == share * 100
+    n = o1 + o2
+    if n == 0:
+        assert row.chi_square is None and row.p_value is None and row.mismatch is None
+        assert row.control_pct is None
+        return
+    e1, e2 = n * share, n * (1 - share)
+    chi = (o1 - e1) ** 2 / e1 + (o2 - e2) ** 2 / e2
+    p = math.erfc(math.sqrt(chi / 2))
+    assert row.chi_square == pytest.approx(chi, abs=5e-5 + 1e-9)
+    assert row.p_value == pytest.approx(p, abs=5e-7 + 1e-9)
+    assert row.mismatch == (p < 0.001)
+    assert row.control_pct == pytest.approx(100 * o1 / n, abs=0.005 + 1e-9)
+
+
+def test_sample_ratio_flags_a_skewed_split(spark):
+    # 5,300 against 4,700 is a chi-square of 36: far beyond chance for a 50/50 split.
+    row = significance.sample_ratio_check(_assignments(spark, {"a": 5300, "b": 4700})).first()
+    assert row.chi_square == 36.0
+    assert row.mismatch is True
