@@ -305,3 +305,56 @@ def user_max_property(features: DataFrame) -> DataFrame:
     """Deepest parseable scroll depth of each client with a valid scroll event (NULL when
     none of its depths parse; not clamped)."""
     return features.filter(F.col("has_scroll") == 1).select("client_id", "arm", "max_depth")
+
+
+def late_arrival_profile(
+    events: DataFrame, cfg: ExperimentConfig = DEFAULT, late_after: str = "1 hour"
+) -> DataFrame:
+    """Per arm: how much of the log arrived late, and whether late rows moved assignments.
+
+    Columns: ``arm, assigned_clients, valid_events`` (valid-traffic rows of the arm's
+    clients), ``late_events`` (those received ``late_after`` or more after the browser's
+    clock, both times known), ``late_pct``, ``reordered_clients`` (assigned clients whose
+    first exposure by browser time names a different arm, or none) and ``reordered_pct``.
+
+    Arms follow ingestion time, as in every report; a high ``reordered_pct`` says that
+    delivery delays, not the visitor, decided many assignments. Both first exposures come
+    from one aggregate over the exposures; valid rows are counted per client map-side and
+    joined with it, both sides keyed by client.
+    """
+    arm = payload_text("event_data", cfg.arm_key)
+    exposures = events.filter(
+        (F.col("event_name") == cfg.exposure_event) & F.col("client_id").isNotNull()
+    )
+    firsts = (
+        exposures.groupBy("client_id")
+        .agg(
+            F.min(_first_exposure_key(F.col("ingestion_timestamp"), arm)).alias("by_ingestion"),
+            F.min(_first_exposure_key(F.col("client_timestamp"), arm)).alias("by_client"),
+        )
+        .select(
+            "client_id",
+            F.col("by_ingestion.arm").alias("arm"),
+            (~F.col("by_client.arm").eqNullSafe(F.col("by_ingestion.arm"))).alias("reordered"),
+        )
+        .filter(F.col("arm").isNotNull())
+    )
+    late = F.col("ingestion_timestamp") >= F.col("client_timestamp") + F.expr(f"INTERVAL {late_after}")
+    per_client = valid_traffic(events, cfg).groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows")
+    )
+    counts = firsts.join(per_client, "client_id", "left").groupBy("arm").agg(
+        F.count(F.lit(1)).alias("assigned_clients"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("valid_events"),
+        F.coalesce(F.sum("late_rows"), F.lit(0)).cast("bigint").alias("late_events"),
+        F.count_if(F.col("reordered")).alias("reordered_clients"),
+    )
+    return counts.select(
+        "arm",
+        "assigned_clients",
+        "valid_events",
+        "late_events",
+        percent(F.col("late_events"), F.col("valid_events")).alias("late_pct"),
+        "reordered_clients",
+        percent(F.col("reordered_clients"), F.col("assigned_clients")).alias("reordered_pct"),
+    ).orderBy(F.col("arm").asc_nulls_last())

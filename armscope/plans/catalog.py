@@ -129,6 +129,12 @@ def sample_ratio_check(spark: SparkSession, data_dir: str, cfg: ExperimentConfig
     return significance.sample_ratio_check(assign_arms(spark, data_dir, cfg), cfg)
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Per arm: share of valid events received an hour or more after the browser's clock,
+    and how many assignments would change if exposures were ordered by browser time."""
+    return cohort.late_arrival_profile(events_of(spark, data_dir), cfg)
+
+
 def row_number(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Each client's exposures numbered by ingestion time; 1 sets the arm."""
     return cohort.number_exposures(events_of(spark, data_dir), cfg)

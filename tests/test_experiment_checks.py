@@ -188,3 +188,28 @@ def test_sample_ratio_flags_a_skewed_split(spark):
     row = significance.sample_ratio_check(_assignments(spark, {"a": 5300, "b": 4700})).first()
     assert row.chi_square == 36.0
     assert row.mismatch is True
+
+
+def test_late_arrival_profile_by_hand(spark):
+    t0 = dt.datetime(2026, 3, 1, 12, 0)
+    hour = dt.timedelta(hours=1)
+    rows = [
+        # c1 (a): one on-time row and one received exactly an hour after its browser time.
+        _event(1, "c1", "ab_experiment_init", t0, data='{"experiment_var":"a"}'),
+        {**_event(2, "c1", "page_viewed", t0 + hour), "client_timestamp": t0},
+        # c2 (b by ingestion): its b exposure was delivered first, but the browser shows
+        # the a exposure earlier, so browser-time ordering would move it.
+        {**_event(3, "c2", "ab_experiment_init", t0, data='{"experiment_var":"b"}'),
+         "client_timestamp": t0 + 2 * hour},
+        {**_event(4, "c2", "ab_experiment_init", t0 + 3 * hour, data='{"experiment_var":"a"}'),
+         "client_timestamp": t0 + hour},
+        # c3 (b): its only exposure has no browser time; it sorts last but still names b.
+        {**_event(5, "c3", "ab_experiment_init", t0, quality="bot", data='{"experiment_var":"b"}'),
+         "client_timestamp": None},
+    ]
+    events = spark.createDataFrame([tuple(r[f.name] for f in EVENT_LOG.fields) for r in rows], EVENT_LOG)
+    got = [tuple(r) for r in cohort.late_arrival_profile(events).collect()]
+    assert got == [
+        ("a", 1, 2, 1, 50.0, 0, 0.0),
+        ("b", 2, 2, 1, 50.0, 1, 50.0),
+    ]

@@ -20,6 +20,7 @@ ORDERED = {
     "order_by",
     "daily_arm_trend",
     "arm_significance",
+    "late_arrival_profile",
 }
 
 
