@@ -30,7 +30,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def hash_words(texts, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(texts, bytes_as: bytes = _LOWER, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words (runs of other than ASCII white space) of some texts.
 
     Returns (hashes, starts, ends, bounds): a hash and a byte range for each word, and the
@@ -39,9 +39,7 @@ def hash_words(texts, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.nd
     words. Works in slices, so memory beyond the text is bounded unless one word is huge.
     """
     encoded = [(text or "").encode("utf-8", "replace") for text in texts]
-    data = b"\n".join(encoded)
-    if lower:
-        data = data.translate(_LOWER)
+    data = b"\n".join(encoded).translate(bytes_as)
     whole = np.frombuffer(data, dtype=np.uint8)
     hashes, starts, ends = [], [], []
     at = 0
@@ -59,7 +57,8 @@ def hash_words(texts, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.nd
         first, last = edges[::2], edges[1::2]
         up, down = _powers(1 << max(16, int(len(part)).bit_length()))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_SALTS[part] * up[: len(part)], dtype=np.uint64)))
-        hashes.append(mixed((sums[last] - sums[first]) * down[first]))
+        until = last if prefix is None else np.minimum(last, first + prefix)
+        hashes.append(mixed((sums[until] - sums[first]) * down[first]))
         starts.append(first + at)
         ends.append(last + at)
         at = stop

@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armscope.llm import bpe, decontaminate, line_quality, secret_scan, set_join
+from armscope.llm import (
+    bpe,
+    decontaminate,
+    html_text,
+    line_quality,
+    masked_lm,
+    passages,
+    quality_model,
+    secret_scan,
+    set_join,
+)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -15,11 +25,21 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that repeat at an earlier place."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their 3-word shingles."""
     return set_join.link_components(_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-likelihood of each document under a model of the whole corpus."""
+    return masked_lm.score_documents(_table(spark, data_dir, "documents"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-first quality verdict of each document."""
     return line_quality.judge_documents(_table(spark, data_dir, "documents")).drop("kept_chars")
@@ -40,6 +60,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.round_trip_digests(_table(spark, data_dir, "documents"), codec())
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    pages = _table(spark, data_dir, "pages")
+    return html_text.extract_text(pages, html_text.fit_labeller(pages))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages inside each document."""
     return decontaminate.contamination_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of junk and of abuse for each document, and whether it is kept."""
+    docs = _table(spark, data_dir, "documents")
+    return quality_model.score_documents(docs, quality_model.fit(docs, _table(spark, data_dir, "labels")))

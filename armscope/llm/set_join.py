@@ -134,6 +134,12 @@ def _may_link(a: str, b: str, min_pct: int) -> Column:
     return (100 + min_pct) * most_shared >= min_pct * (size_a + size_b)
 
 
+def _may_differ(differences: Column, size: Column, min_pct: int) -> Column:
+    """Whether a set of this size can link to any set from which it differs in so many elements."""
+    largest_pair = size * (100 + min_pct) / min_pct  # its own size and that of the largest partner
+    return differences * (100 + min_pct) <= largest_pair * (100 - min_pct) + 1e-6
+
+
 def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT) -> DataFrame:
     """Components of documents linked by the Jaccard similarity of their word n-grams.
 
@@ -158,46 +164,50 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
     levels = context.broadcast(np.minimum(255, 8 * np.log2(np.maximum(frequencies, 1))).astype(np.uint8))
     offers = _offers(docs, levels, size_boundary(frequencies, min_pct), ngram, min_pct)
 
-    # Keys that different sets offer, each with the set that ranks it first as representative.
-    order = F.shiftleft(F.col("place").cast("long"), 40).bitwiseOR(F.shiftrightunsigned("set_id", 24))
-    shared = (
-        offers.groupBy("key")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), *(F.min_by(c, order).alias(f"rep_{c}") for c in ("set_id", "size", "place")))
-        .where("low != high")
-        .drop("low", "high")
-    )
-    lists = stored(join_spread(offers, stored(shared, "shared"), "key").distinct(), "lists")
+    # Keys that different sets offer. A tag orders a key's sets by place and tells them apart.
+    tag = F.shiftleft(F.least("place", F.lit(2047)).cast("long"), 52).bitwiseOR(F.col("set_id").bitwiseAND(F.lit((1 << 52) - 1)))
+    tagged = offers.withColumn("tag", tag)
+    shared = stored(tagged.groupBy("key").agg(F.min("tag").alias("first"), F.max("tag").alias("last")).where("first != last").drop("last"), "shared")
+    # A partner ranks a shared element no earlier than the list's first set does; if even that
+    # leaves too many differences, the member has no partner in the list.
+    possible = (F.col("tag") == F.col("first")) | _may_differ(F.col("place") + F.shiftright("first", 52), F.col("size"), min_pct)
+    lists = stored(offers.join(shared, "key").withColumn("tag", tag).where(possible).distinct(), "lists")
+    heads = lists.where("tag = first").select("key", *(F.col(c).alias(f"rep_{c}") for c in ("set_id", "size", "place")))
+    followers = stored(join_spread(lists.where("tag != first").drop("tag", "first"), heads, "key"), "followers")
+    members = followers.select("set_id").union(followers.select("rep_set_id")).distinct()
     first_docs = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first_docs.join(lists.select("set_id").distinct(), "set_id").select("doc_id")
+    wanted = first_docs.join(members, "set_id").select("doc_id")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = list(_sets(batch["text"], ngram))
-            yield pd.DataFrame({"set_id": [_fingerprint(g) for g in sets], "grams": [g.view(np.int64) for g in sets]})
+            yield pd.DataFrame({"set_id": [_fingerprint(g) for g in sets], "size": [len(g) for g in sets], "grams": [g.astype(np.uint32).view(np.int32) for g in sets]})
 
-    sets = stored(docs.join(wanted, "doc_id").mapInPandas(grams, "set_id long, grams array<long>"), "sets")
+    # 32 bits tell the elements of two sets apart.
+    sets = stored(docs.join(wanted, "doc_id").mapInPandas(grams, "set_id long, size int, grams array<int>"), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda c: sets.select(F.col("set_id").alias(c), F.col("grams").alias(f"grams_{c}"))
-        both = join_spread(join_spread(pairs.distinct(), side("a"), "a"), side("b"), "b")
+        side = lambda c: sets.select(F.col("set_id").alias(c), F.col("size").alias(f"size_{c}"), F.col("grams").alias(f"grams_{c}"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
         common = F.size(F.array_intersect("grams_a", "grams_b"))
-        alike = 100 * common >= min_pct * (F.size("grams_a") + F.size("grams_b") - common)
-        return both.where(alike).select("a", "b")
+        return both.where((100 + min_pct) * common >= min_pct * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
-    to_representative = lists.where("set_id != rep_set_id").where(_may_link("", "rep_", min_pct))
-    links = stored(verified(to_representative.select(F.least("set_id", "rep_set_id").alias("a"), F.greatest("set_id", "rep_set_id").alias("b"))), "links")
+    # Each set is compared with the representative that it shares its rarest element with.
+    near = followers.where(_may_link("", "rep_", min_pct))
+    nearest = near.groupBy(F.col("set_id").alias("a")).agg(F.min_by("rep_set_id", F.struct(F.col("place") + F.col("rep_place"), "rep_set_id")).alias("b"))
+    links = stored(verified(stored(nearest, "nearest")), "links")
     groups = stored(connected_components(links), "groups")
 
     # Members of one list that are still apart.
-    members = join_spread(lists.select("key", F.col("set_id").alias("node"), "size", "place"), groups, "node", "left").select(
-        "key", F.col("node").alias("set_id"), "size", "place", F.coalesce("component", "node").alias("component")
-    )
-    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    members = stored(join_spread(members, apart, "key"), "members")
-    side = lambda p: members.select("key", *(F.col(c).alias(f"{p}{c}") for c in ("set_id", "size", "place", "component")))
-    across = join_spread(side("a_"), side("b_"), "key").where("a_component < b_component").where(_may_link("a_", "b_", min_pct))
-    more = verified(across.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")))
-    groups = connected_components(links.union(more)).withColumnsRenamed({"node": "set_id"})
+    everyone = followers.select("key", "set_id", "size", "place").union(followers.select("key", "rep_set_id", "rep_size", "rep_place").distinct())
+    placed = join_spread(everyone, groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = stored(placed, "placed")
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    placed = stored(join_spread(placed, apart, "key"), "apart")
+    side = lambda p: placed.select("key", *(F.col(c).alias(f"{p}{c}") for c in ("set_id", "size", "place", "component")))
+    across = side("a_").join(side("b_"), "key").where("a_component < b_component").where(_may_link("a_", "b_", min_pct))
+    pairs = stored(across.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct(), "pairs")
+    groups = connected_components(links.union(verified(pairs))).withColumnsRenamed({"node": "set_id"})
 
     named = first_docs.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
