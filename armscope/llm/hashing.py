@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 
 SLICE_BYTES = 1 << 21
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -13,6 +15,17 @@ _SALTS = np.random.default_rng(20).integers(1, 1 << 63, size=256, dtype=np.uint6
 _BASE = 0x9E3779B97F4A7C15 | 5
 
 
+def portions(batches: Iterator[pd.DataFrame], chars: int = 3_000_000) -> Iterator[pd.DataFrame]:
+    """The rows of Arrow batches in parts of about so many characters of ``text``, or one row:
+    memory for arrays per word stays the same however long the texts are."""
+    for batch in batches:
+        part = batch["text"].str.len().fillna(0).cumsum().to_numpy(dtype=float) // chars
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+        for start, end in zip(edges[:-1], edges[1:]):
+            if end > start:
+                yield batch.iloc[start:end].reset_index(drop=True)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values, so that every bit depends on all of them."""
     x = x ^ (x >> np.uint64(30))

@@ -269,8 +269,10 @@ def training_pages(sample: list[list[tuple[tuple[str, ...], str]]], seed: int =
 
 def fit_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> BlockLabeller:
     """Trains on at most ``sample_pages`` pages, chosen by a hash of their id."""
-    chosen = pages.where("length(html) between 1 and 20000").select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
-    made, labels = training_pages([page_blocks(row.html) for row in chosen.collect()])
+    usable = pages.where("length(html) between 1 and 20000")
+    chosen = usable.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
+    sample = usable.select("page_id", "html").join(F.broadcast(chosen), "page_id").orderBy("page_id").collect()
+    made, labels = training_pages([page_blocks(row.html) for row in sample])
     labeller = BlockLabeller()
     if made:
         labeller.train([labeller.inputs(blocks) for blocks in made], labels)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armscope.llm.components import connected_components, join_spread, stored
-from armscope.llm.hashing import hash_words, mixed
+from armscope.llm.hashing import hash_words, mixed, portions
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -95,7 +95,7 @@ def repeated_passages(
     bands, rows = tune_bands(similarity, recall)
 
     def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             found, chosen, content = _signed(batch)
             if not chosen.any():
                 continue
@@ -120,7 +120,7 @@ def repeated_passages(
     wanted = candidates.groupBy("content").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             found, chosen, content = _signed(batch)
             sets = np.split(found["shingles"], found["first"][1:]) if len(chosen) else []
             sets = [np.unique(s[s != _NONE]).view(np.int64) for s, c in zip(sets, chosen) if c]
@@ -139,7 +139,7 @@ def repeated_passages(
     groups = exact.union(often).distinct().join(groups, "content", "full").withColumn("group", F.coalesce("group", "content"))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             found, chosen, content = _signed(batch)
             columns = {c: found[c][chosen] for c in ("piece", "start", "end", "words")}
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[found["text"][chosen]], "content": content[chosen], **columns})

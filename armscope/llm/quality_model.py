@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armscope.llm.decontaminate import _NORMAL as LETTERS_ONLY
-from armscope.llm.hashing import hash_words, mixed
+from armscope.llm.hashing import hash_words, mixed, portions
 
 SAMPLE_ROWS = 12_000
 FEATURE_BITS = 20
@@ -151,7 +151,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Q
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             found, shapes, insulted = features(batch["text"])
             yield pd.DataFrame({"found": found, "shapes": list(shapes), "insulted": insulted, "quality": batch["quality"], "toxic": batch["toxic"]})
 
@@ -174,7 +174,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             scores = shared.value.score(batch["text"])
             worded = np.array([bool(t and t.strip()) for t in batch["text"]], dtype=bool)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "junk": scores[:, 0], "abuse": scores[:, 1], "kept": worded & (scores < 0.5).all(axis=1)})

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armscope.llm.components import connected_components, join_spread, stored
-from armscope.llm.hashing import hash_words, mixed, shingle_hashes
+from armscope.llm.hashing import hash_words, mixed, portions, shingle_hashes
 
 NGRAM = 3
 MIN_PCT = 90
@@ -55,7 +55,7 @@ def element_frequencies(docs: DataFrame, ngram: int) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << COUNTER_BITS, dtype=np.uint32)
-        for batch in batches:
+        for batch in portions(batches):
             for grams in _sets(batch["text"], ngram):
                 counts[(grams & np.uint64(len(counts) - 1)).astype(np.int64)] += 1
         slices = counts.reshape(-1, COUNTERS_PER_SLICE)
@@ -111,7 +111,7 @@ def _offers(docs: DataFrame, levels: Broadcast, boundary: int, ngram: int, min_p
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in portions(batches):
             parts = []
             for grams in _sets(batch["text"], ngram):
                 if len(grams) and (name := _fingerprint(grams)) not in seen:
@@ -155,7 +155,7 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
     context = docs.sparkSession.sparkContext
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [(len(g), _fingerprint(g)) for g in _sets(batch["text"], ngram)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [n for n, _ in sets], "set_id": [f for _, f in sets]})
 
@@ -179,7 +179,7 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
     wanted = first_docs.join(members, "set_id").select("doc_id")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = list(_sets(batch["text"], ngram))
             yield pd.DataFrame({"set_id": [_fingerprint(g) for g in sets], "size": [len(g) for g in sets], "grams": [g.astype(np.uint32).view(np.int32) for g in sets]})
 
