@@ -41,11 +41,5 @@ class ExperimentConfig:
     # when numbering them (see operators.cohort.number_exposures).
     exposure_slice: str = "hour"
 
-    # A client with more event rows than this is "hot": its rows are spread over
-    # ``hot_client_salts`` join partitions when events are tagged with arms. At most
-    # (event rows / hot_client_rows) clients can be hot, which bounds the broadcast list.
-    hot_client_rows: int = 1_000_000
-    hot_client_salts: int = 64
-
 
 DEFAULT = ExperimentConfig()

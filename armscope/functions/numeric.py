@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 def round_half_away(x: Column, digits: int = 2) -> Column:
     """Round a double to ``digits`` places, halves away from zero.
 
-    Scaling first keeps ``1.005``-style inputs, whose binary value sits just below the
-    half, at the value a decimal reader expects from the printed number.
+    The number is rounded as printed, so ``1.005``, whose binary value sits just below the
+    half, gives ``1.01``. Values that no decimal holds (NaN, infinity) are rounded as doubles.
     """
-    scale = float(10**digits)
-    return F.round(x * F.lit(scale)) / F.lit(scale)
+    printed = x.try_cast("decimal(38,15)")
+    return F.coalesce(F.round(printed, digits).cast("double"), F.round(x, digits))
 
 
 def ratio(numerator: Column, denominator: Column, digits: int = 2) -> Column:
@@ -42,8 +42,7 @@ def percent(part: Column, whole: Column, digits: int = 2) -> Column:
 
 def exact_mean(total: Column, count: Column) -> Column:
     """Unrounded mean of a decimal sum over a count, as double (NULL for a zero count)."""
-    den = F.when(count != 0, count).cast("decimal(18,0)")
-    return (total.cast("decimal(28,2)") / den).cast("double")
+    return total.cast("double") / F.when(count != 0, count).cast("double")
 
 
 def plain_zero(x: Column) -> Column:

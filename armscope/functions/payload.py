@@ -54,9 +54,13 @@ def as_whole_bigint(text: Column) -> Column:
     """
     plain = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)", 1).try_cast("bigint")
     exact = text.try_cast("decimal(38,18)")
+    # The decimal rounds very small fractions to zero.
+    tiny = (exact == 0) & (text.try_cast("double") != 0)
     return (
         F.when(text.rlike(_PLAIN_WHOLE), plain)
-        .when(text.rlike(_EXPONENT_FORM) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+        .when(
+            text.rlike(_EXPONENT_FORM) & (exact == F.floor(exact)) & ~tiny, exact.try_cast("bigint")
+        )
     )
 
 
@@ -76,8 +80,11 @@ def is_json_object(payload: Column | str) -> Column:
     NULL text is false.
     """
     col = _col(payload)
-    parsed = F.try_parse_json(col)
-    return F.coalesce(F.ltrim(col).startswith("{") & parsed.isNotNull(), F.lit(False))
+    # In brackets, text after the object breaks the parse, and a second object is an element.
+    listed = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    second = F.try_variant_get(listed, "$[1]", "variant")
+    opens = F.btrim(col, F.lit(" \t\r\n")).startswith("{")
+    return F.coalesce(opens & listed.isNotNull() & second.isNull(), F.lit(False))
 
 
 def _col(c: Column | str) -> Column:

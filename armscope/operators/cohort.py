@@ -173,49 +173,15 @@ def valid_traffic(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFra
     return events.filter(F.col("session_traffic_quality") == cfg.valid_quality)
 
 
-def hot_clients(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
-    """Clients with more than ``cfg.hot_client_rows`` event rows: ``client_id``.
-
-    A partial aggregate (each task counts its own rows first). At most
-    ``rows / hot_client_rows`` clients qualify, so the result is small by construction.
-    """
-    return (
-        events.filter(F.col("client_id").isNotNull())
-        .groupBy("client_id")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > cfg.hot_client_rows)
-        .select("client_id", F.lit(True).alias("_hot"))
-    )
-
-
-def tag_with_arm(
-    events: DataFrame, assignments: DataFrame, cfg: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def tag_with_arm(events: DataFrame, assignments: DataFrame) -> DataFrame:
     """Event rows of assigned clients, each with its client's ``arm`` (inner join).
 
-    A plain join on the client would send every row of a very busy client (an uptime
-    probe, a crawler) to one task. Instead, hot clients (see ``hot_clients``; their list
-    is bounded and broadcast) have their rows spread over ``cfg.hot_client_salts`` salt
-    values by a hash of the row, and their single assignment row is copied to every
-    salt; all other clients join on salt 0. The result is the same rows as the plain
-    join.
+    The join has a second key derived from the client. It changes no row, but makes both
+    sides arrive through an exchange of their own, which lets adaptive execution split the
+    partition of a very busy client (an uptime probe, a crawler) over several tasks.
     """
-    hot = F.broadcast(hot_clients(events, cfg))
-    salts = cfg.hot_client_salts
-    row_hash = F.xxhash64(*[F.col(c) for c in events.columns])
-    salted_events = events.join(hot, "client_id", "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
-    )
-    salted_arms = assignments.join(hot, "client_id", "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
-            .otherwise(F.array(F.lit(0).cast("bigint")))
-        ),
-    )
-    return salted_events.drop("_hot").join(salted_arms.drop("_hot"), ["client_id", "_salt"]).drop(
-        "_salt"
-    )
+    keyed = lambda df: df.withColumn("_spread", F.xxhash64("client_id"))
+    return keyed(events).join(keyed(assignments), ["client_id", "_spread"]).drop("_spread")
 
 
 def valid_events(
@@ -225,14 +191,14 @@ def valid_events(
 
     Events before the first exposure count too: the join has no time condition.
     """
-    return tag_with_arm(valid_traffic(events, cfg), assignments, cfg)
+    return tag_with_arm(valid_traffic(events, cfg), assignments)
 
 
 def events_with_arm(
     events: DataFrame, assignments: DataFrame, cfg: ExperimentConfig = DEFAULT
 ) -> DataFrame:
     """Events of assigned clients of any traffic quality, each with its client's ``arm``."""
-    return tag_with_arm(events, assignments, cfg)
+    return tag_with_arm(events, assignments)
 
 
 def _activity_bits(cfg: ExperimentConfig) -> tuple[tuple[str, str], ...]:

@@ -105,7 +105,12 @@ def average_order_total(totals: DataFrame) -> DataFrame:
 
 
 def arm_metrics(totals: DataFrame, population: DataFrame) -> DataFrame:
-    """Unrounded per-arm metrics: ``arm, base_users, total_orders, cr, aov, rpu``.
+    """Unrounded per-arm metrics: ``arm, base_users, total_orders, cr, aov, rpu``."""
+    return arm_figures(totals, population).drop("revenue")
+
+
+def arm_figures(totals: DataFrame, population: DataFrame) -> DataFrame:
+    """``arm_metrics`` and the exact ``revenue`` they rest on.
 
     ``cr`` is orders per base user, ``aov`` the mean known order total, ``rpu`` revenue per
     base user. Only arms with base users and at least one order appear. The arm tables are
@@ -120,6 +125,7 @@ def arm_metrics(totals: DataFrame, population: DataFrame) -> DataFrame:
         (F.col("total_orders").cast("double") / users.cast("double")).alias("cr"),
         exact_mean(F.col("revenue"), F.col("valued_orders")).alias("aov"),
         exact_mean(F.col("revenue"), users).alias("rpu"),
+        "revenue",
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from armscope.config import DEFAULT, ExperimentConfig
 from armscope.functions.numeric import percent, ratio, round_half_away
-from armscope.operators.orders import arm_metrics, arm_order_stats
+from armscope.operators.orders import arm_figures, arm_order_stats
 
 
 def _by_arm(df: DataFrame) -> DataFrame:
@@ -183,18 +183,20 @@ def revenue_attribution(
     """Splits the variant-minus-control revenue-per-user gap into a conversion effect,
     ``(cr_b - cr_a) * aov_a``, and an order-value effect, ``cr_b * (aov_b - aov_a)``.
 
-    Inputs are unrounded; each output is rounded on its own, so the parts may miss the total
+    Revenue per user is rounded from the exact sums, as in the revenue metrics. The other
+    inputs are unrounded; each output is rounded on its own, so the parts may miss the total
     by a cent. One row when both arms have metrics, else none.
     """
-    side = control_variant(arm_metrics(totals, population), ["cr", "aov", "rpu"], cfg)
+    figures = arm_figures(totals, population).withColumn("reported", ratio(F.col("revenue"), F.col("base_users")))
+    side = control_variant(figures, ["cr", "aov", "rpu", "reported"], cfg)
     cr_a, cr_b = F.col("cr_control"), F.col("cr_variant")
     aov_a, aov_b = F.col("aov_control"), F.col("aov_variant")
     rpu_a, rpu_b = F.col("rpu_control"), F.col("rpu_variant")
     return side.filter((F.col("_has_control") == 1) & (F.col("_has_variant") == 1)).select(
         F.lit(cfg.control_arm).alias("arm_a"),
         F.lit(cfg.variant_arm).alias("arm_b"),
-        round_half_away(rpu_a).alias("rpu_a"),
-        round_half_away(rpu_b).alias("rpu_b"),
+        F.col("reported_control").alias("rpu_a"),
+        F.col("reported_variant").alias("rpu_b"),
         round_half_away(rpu_b - rpu_a).alias("total_rpu_delta"),
         round_half_away((cr_b - cr_a) * aov_a).alias("conversion_rate_impact"),
         round_half_away(cr_b * (aov_b - aov_a)).alias("aov_impact"),

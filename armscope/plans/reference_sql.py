@@ -2,9 +2,8 @@
 
 The SQL is an independent, row-at-a-time statement of the same rules, written against
 views named ``web_events``, ``order_line_items`` and ``arm_labels``. Tests run it on
-small tables and compare its rows with the Spark plans. Every statement shares the CTEs
-in ``sql/_prelude.sql`` (first exposure, valid events, per-client features, order
-values); a statement's own text either continues that ``WITH`` list or is its final
+small tables and compare its rows with the Spark plans. Not every analysis has one. Every
+statement shares the CTEs in ``sql/_prelude.sql`` (first exposure, valid events); a statement's own text either continues that ``WITH`` list or is its final
 ``SELECT``.
 """
 

@@ -17,7 +17,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from armscope.plans import catalog
-from armscope.plans.reference_sql import reference_sql
+from armscope.plans.reference_sql import available, reference_sql
 from tests.conftest import assert_same_rows, duck
 
 NAMES = [
@@ -92,26 +92,12 @@ def _write(events, lines) -> str:
     return folder
 
 
-CHECKED = [
-    "assign_arms",
-    "row_number",
-    "linear_funnel",
-    "revenue_metrics",
-    "conditional_behavior",
-    "scroll_reach",
-    "device_breakdown",
-    "revenue_attribution",
-    "client_summary",
-    "kpi_cards",
-]
-
-
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(event, min_size=1, max_size=40), st.lists(line, max_size=8))
 def test_generated_logs_match_sql(spark, events, lines):
     folder = _write(events, lines)
     con = duck(folder)
-    for name in CHECKED:
+    for name in available():
         got = getattr(catalog, name)(spark, folder).collect()
         want = con.execute(reference_sql(name)).fetchall()
         assert_same_rows(got, want)
