@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,12 +85,20 @@ def estimate_labels(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np
     return truth, right
 
 
+def _tally(rows: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """For each feature, the summed weights of the documents that have it."""
+    total = np.zeros(1 << FEATURE_BITS)
+    for at in range(0, len(rows), 500):
+        part = rows[at : at + 500]
+        each = np.repeat(weights[at : at + 500].astype(float), [len(r) for r in part])
+        total += np.bincount(np.concatenate(part), weights=each, minlength=len(total))
+    return total
+
+
 def telling_votes(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """A labeller learnt from human labels: it votes 1 for documents with a feature that hardly
     occurs outside those labelled 1. It covers languages that no word list does."""
-    if not rows:
-        return np.empty(0, dtype=int)
-    counts = [np.bincount(np.concatenate([*(r for r, v in zip(rows, labels) if v == label), rows[0][:0]]), minlength=1 << FEATURE_BITS) for label in (0, 1)]
+    counts = [_tally(rows, labels == label) for label in (0, 1)]
     telling = (counts[1] >= 6) & (counts[1] > 9 * counts[0])
     return np.array([telling[r].any() for r in rows], dtype=int)
 
@@ -103,15 +112,13 @@ def fit_scorer(rows: list[np.ndarray], truth: np.ndarray, steps: int = 300) -> t
     weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
     if not rows:
         return weights, -5.0
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    feature = np.concatenate(rows)
-    count = np.bincount(feature, minlength=len(weights))
-    ones = np.bincount(feature, weights=truth[owner], minlength=len(weights))
+    count, ones = _tally(rows, np.ones(len(rows))), _tally(rows, truth)
     share = np.clip(truth.mean(), 0.001, 0.999)
     clear = (ones - count * share) / np.sqrt(np.maximum(count, 1) * share * (1 - share))
     chosen = (clear > 4) & (ones > 0.6 * count) & (count >= 4)
-    keep = chosen[feature]
-    owner, feature = owner[keep], feature[keep]
+    kept = [r[chosen[r]] for r in rows]
+    owner = np.repeat(np.arange(len(rows)), [len(r) for r in kept])
+    feature = np.concatenate(kept)
     w, constant = np.zeros(len(weights)), float(np.log(share / (1 - share)))
     speed, slow = np.zeros(len(weights)), 0.0
     for _ in range(steps):
@@ -156,8 +163,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Q
             yield pd.DataFrame({"found": found, "shapes": list(shapes), "insulted": insulted, "quality": batch["quality"], "toxic": batch["toxic"]})
 
     schema = "found array<int>, shapes array<double>, insulted boolean, quality double, toxic double"
-    sample = rows.mapInPandas(describe, schema).toPandas()
-    found = [np.asarray(f, dtype=np.int32) for f in sample["found"]]
+    table = rows.mapInPandas(describe, schema).toArrow()
+    lists = table["found"].combine_chunks()
+    lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    found = np.split(lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths)[:-1]) if len(table) else []
+    sample = table.drop_columns(["found"]).to_pandas()
     shapes = np.array(sample["shapes"].tolist()).reshape(-1, len(SHAPES))
     vote = lambda column: np.nan_to_num(column.to_numpy(dtype=float), nan=-1).astype(int)
     by_shape = [np.select([shapes[:, SHAPES.index(s)] >= high, shapes[:, SHAPES.index(s)] <= low], [1, 0], -1) for s, high, low in SHAPE_LABELLERS]
