@@ -20,9 +20,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armscope.llm.hashing import portions
+
 # How byte-level vocabularies split a text before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 400_000
 MEMO_CHARS = 32
 
 
@@ -146,7 +148,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             ids = [shared.value.encode(text).astype("int32") for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "token_ids": ids})
 

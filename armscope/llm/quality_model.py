@@ -143,8 +143,10 @@ class QualityModel:
 
     def score(self, texts) -> np.ndarray:
         """Probabilities of junk and abuse, a column each."""
-        rows, _, _ = features(texts)
-        raw = [[w[r].sum() + constant for w, constant in (self.junk, self.abuse)] for r in rows]
+        raw = []
+        for part in portions([pd.DataFrame({"text": texts})]):
+            rows, _, _ = features(part["text"])
+            raw += [[w[r].sum() + constant for w, constant in (self.junk, self.abuse)] for r in rows]
         return 1 / (1 + np.exp(-np.clip(np.array(raw).reshape(-1, 2), -30, 30)))
 
 
