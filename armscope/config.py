@@ -26,6 +26,7 @@ class ExperimentConfig:
     arm_key: str = "experiment_var"
     order_key: str = "order_id"
     depth_key: str = "scroll_depth_pct"
+    product_key: str = "sku"
 
     # Only rows whose session quality equals this value count as real traffic.
     valid_quality: str = "valid"

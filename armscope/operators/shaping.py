@@ -146,3 +146,35 @@ def attribution_waterfall(attribution: DataFrame) -> DataFrame:
         ]
     )
     return attribution.select(F.inline(steps))
+
+
+def chart_data(
+    funnel: DataFrame,
+    segments: DataFrame,
+    reach: DataFrame,
+    attribution: DataFrame,
+    labels: DataFrame,
+    cfg: ExperimentConfig = DEFAULT,
+) -> DataFrame:
+    """All points of the dashboard's charts: ``chart, arm, arm_label, position, category, value``.
+
+    Takes the funnel, segment, scroll and attribution reports. ``position`` is a category's
+    place in its chart, the same in every arm. Waterfall points belong to no arm.
+    """
+
+    def points(chart: str, rows: DataFrame, category: str, value: str, order: list[str]) -> DataFrame:
+        place = F.array_position(F.array(*map(F.lit, order)), F.col(category)).cast("int")
+        return rows.select(
+            F.lit(chart).alias("chart"), "arm", place.alias("position"), F.col(category).alias("category"), F.col(value).alias("value")
+        )
+
+    waterfall = attribution_waterfall(attribution).withColumn("arm", F.lit(None).cast("string"))
+    every = (
+        points("funnel", funnel_long(funnel, labels), "Metric", "Percentage", [name for name, _ in FUNNEL_RATES])
+        .unionByName(points("segments", segments, "user_segment", "purchase_rate_pct", ["Default Bypasser", "Size Selector"]))
+        .unionByName(points("scroll", scroll_reach_long(reach), "Depth", "Reach_Pct", [f"{t}%" for t in cfg.depth_thresholds]))
+        .unionByName(points("waterfall", waterfall, "step", "value", [step for _, step, _, _ in WATERFALL_STEPS]))
+    )
+    return label_arms(every, labels).select(
+        "chart", "arm", F.col("Arm_Label").alias("arm_label"), "position", "category", "value"
+    )

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armscope.config import DEFAULT, ExperimentConfig
-from armscope.functions.numeric import percent, round_half_away
-from armscope.functions.stats import two_sided_p
+from armscope.functions.numeric import exact_mean, percent, round_half_away
+from armscope.functions.stats import student_t_bound, student_t_within, two_sided_p
 
 
 def conversion_significance(
@@ -133,3 +133,66 @@ def sample_ratio_check(
         round_half_away(p, 6).alias("p_value"),
         (p < F.lit(alpha)).alias("mismatch"),
     )
+
+
+def revenue_significance(
+    clients: DataFrame, cfg: ExperimentConfig = DEFAULT, confidence: float = 0.95
+) -> DataFrame:
+    """Does revenue per user differ from the control's by more than chance? (Welch's t-test)
+
+    ``clients`` has one row per client with ``arm`` and ``revenue`` (0 without orders). One row
+    per arm other than the control: ``arm, users, mean_revenue, control_users,
+    control_mean_revenue, difference, ci_low, ci_high, t_statistic, degrees_of_freedom,
+    p_value``. The last five are NULL when an arm has fewer than two clients or no revenue
+    varies. No rows when the control has no clients.
+
+    Clients are reduced to one row per arm; only those rows reach the Python function that
+    evaluates Student's t distribution.
+    """
+
+    @F.udf("p double, bound double")
+    def tail(t, freedom):
+        if t is None or freedom is None:
+            return None
+        return 1.0 - student_t_within(abs(t), freedom), student_t_bound(confidence, freedom)
+
+    per_arm = clients.groupBy("arm").agg(
+        F.count(F.lit(1)).alias("users"),
+        exact_mean(F.sum("revenue"), F.count(F.lit(1))).alias("mean_revenue"),
+        F.var_samp(F.col("revenue").cast("double")).alias("_variance"),
+    )
+    whole = Window.partitionBy()
+    of_control = lambda column: F.max(F.when(F.col("arm") == cfg.control_arm, F.col(column))).over(whole)
+    paired = per_arm.select(
+        "*",
+        of_control("users").alias("control_users"),
+        of_control("mean_revenue").alias("control_mean_revenue"),
+        of_control("_variance").alias("_control_variance"),
+    ).filter((F.col("arm") != cfg.control_arm) & F.col("control_users").isNotNull())
+
+    part, control_part = F.col("_variance") / F.col("users"), F.col("_control_variance") / F.col("control_users")
+    # A single client has no variance, so both divisors are positive where they matter.
+    free = lambda column: F.when(F.col(column) > 1, F.col(column) - 1)
+    spread = F.when((free("users") > 0) & (free("control_users") > 0) & (part + control_part > 0), part + control_part)
+    tested = paired.select(
+        "*",
+        (F.col("mean_revenue") - F.col("control_mean_revenue")).alias("difference"),
+        F.sqrt(spread).alias("_error"),
+        (spread * spread / (part * part / free("users") + control_part * control_part / free("control_users"))).alias(
+            "degrees_of_freedom"
+        ),
+    ).withColumn("t_statistic", F.col("difference") / F.col("_error"))
+    margin = F.col("_tail.bound") * F.col("_error")
+    return tested.withColumn("_tail", tail("t_statistic", "degrees_of_freedom")).select(
+        "arm",
+        "users",
+        "mean_revenue",
+        "control_users",
+        "control_mean_revenue",
+        "difference",
+        (F.col("difference") - margin).alias("ci_low"),
+        (F.col("difference") + margin).alias("ci_high"),
+        "t_statistic",
+        "degrees_of_freedom",
+        round_half_away(F.col("_tail.p"), 6).alias("p_value"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armscope.config import DEFAULT, ExperimentConfig
-from armscope.operators import activity, cohort, orders, reports, shaping, significance, trend
+from armscope.operators import activity, cohort, drivers, journeys, orders, reports, shaping, significance, trend
 from armscope.plans import dashboard, report_job
 from armscope.session import work_dir
 from armscope.sources import tables
@@ -390,6 +390,57 @@ def attribution_waterfall(spark: SparkSession, data_dir: str, cfg: ExperimentCon
     return shaping.attribution_waterfall(revenue_attribution(spark, data_dir, cfg))
 
 
+def dashboard_chart_data(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """All points of the dashboard's four charts, labelled and in drawing order."""
+    features, totals, population = _revenue_inputs(spark, data_dir, cfg)
+    return shaping.chart_data(
+        reports.linear_funnel(features),
+        reports.conditional_behavior(features),
+        reports.scroll_reach(features, cfg),
+        reports.revenue_attribution(totals, population, cfg),
+        arm_labels_of(spark, data_dir),
+        cfg,
+    )
+
+
+# Behind the differences ------------------------------------------------------------------
+
+
+def revenue_significance(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Each arm's revenue per user against the control's, by Welch's t-test."""
+    return significance.revenue_significance(client_summary(spark, data_dir, cfg), cfg)
+
+
+def friction_attribution(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """The variant's gap in size choices and purchases, split into mix and rate effects."""
+    return drivers.friction_attribution(_features(spark, data_dir, cfg), cfg)
+
+
+def product_sales_by_arm(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Per arm and product: clients with it in the cart, orders, units and revenue."""
+    events, assignments = _assigned(spark, data_dir, cfg)
+    return drivers.product_sales(
+        events,
+        assignments,
+        orders.extract_orders(events, assignments, cfg),
+        line_items_of(spark, data_dir),
+        cohort.arm_population(cohort.client_features(events, assignments, cfg)),
+        cfg,
+    )
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Clients per arm that took the five funnel steps one after another."""
+    events, assignments = _assigned(spark, data_dir, cfg)
+    return journeys.ordered_funnel(events, assignments, cohort.client_features(events, assignments, cfg), cfg)
+
+
+def session_flow(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Per arm, what follows each kind of event within a visit, and where visits end."""
+    events, assignments = _assigned(spark, data_dir, cfg)
+    return journeys.session_flow(events, assignments, cfg)
+
+
 # Reading, ingesting and saving -----------------------------------------------------------
 
 

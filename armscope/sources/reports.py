@@ -39,13 +39,18 @@ REPORT_SCHEMAS = {
 }
 
 # Quotes inside values are doubled (RFC 4180), so JSON-like text survives; blanks around
-# values are kept, because an arm such as 'b ' differs from 'b'.
+# values are kept, because an arm such as 'b ' differs from 'b'. A NULL has a mark of its own,
+# which tells it from empty text, and a quoted value may hold line breaks.
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "quoteAll": "true",
+    "multiLine": "true",
 }
 
 

@@ -34,8 +34,9 @@ class SnapshotTable:
     """A table that each micro-batch replaces whole, kept as numbered versions.
 
     Version ``n`` is written by batch ``n``; a version counts once Spark's commit marker
-    (``_SUCCESS``) is in place, and readers take the newest such version. Versions this
-    object wrote earlier in the same run are removed once a newer one is committed.
+    (``_SUCCESS``) is in place, and readers take the newest such version. Of the versions this
+    object wrote, the one before the newest stays: readers may still use it, and it serves
+    while a batch that is replayed after a stop writes its version again.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -55,10 +56,9 @@ class SnapshotTable:
             "overwrite"
         ).parquet(path)
         jvm, fs = self._fs()
-        for old in self._written:
-            if old != path:
-                fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
-        self._written = [path]
+        self._written.append(path)
+        while len(self._written) > 2:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._written.pop(0)), True)
 
     def latest(self) -> str | None:
         jvm, fs = self._fs()
