@@ -25,7 +25,8 @@ def payload_text(payload: Column | str, key: str) -> Column:
     Strings give their content; numbers give a normalised number text; a missing key,
     JSON null or a malformed (for example truncated) payload gives NULL.
     """
-    return F.get_json_object(_col(payload), f"$.{key}")
+    # Read as the one element of a list, so that text after the object breaks the parse.
+    return F.get_json_object(F.concat(F.lit("["), _col(payload), F.lit("]")), f"$[0].{key}")
 
 
 def payload_text_as_written(payload: Column | str, key: str) -> Column:
@@ -33,7 +34,8 @@ def payload_text_as_written(payload: Column | str, key: str) -> Column:
 
     The JSON parser re-prints numbers (``4000000123.0`` comes back as ``4.000000123E9``),
     so for an unquoted number the raw token is cut out of the text instead, and used only
-    when it denotes the same value the parser read.
+    when it denotes the same value the parser read. A key that also occurs at another depth
+    gives the parser's text.
     """
     col = _col(payload)
     parsed = payload_text(col, key)
@@ -42,7 +44,8 @@ def payload_text_as_written(payload: Column | str, key: str) -> Column:
         r'"' + re.escape(key) + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]',
         1,
     )
-    same_number = (token != F.lit("")) & (token.try_cast("double") == parsed.try_cast("double"))
+    once = F.regexp_count(col, F.lit(r'"' + re.escape(key) + r'"\s*:')) == 1
+    same_number = (token != F.lit("")) & once & (token.try_cast("double") == parsed.try_cast("double"))
     return F.when(same_number, token).otherwise(parsed)
 
 

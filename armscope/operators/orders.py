@@ -146,3 +146,49 @@ def checkout_id_coverage(
             F.sum("with_id").alias("with_order_id"),
         )
     )
+
+
+def reconcile_orders(orders: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Reported orders checked against the order system:
+    ``arm, status, entries, clients, line_value, copied_value``.
+
+    ``orders`` holds distinct ``client_id, arm, order_id``. The status of an entry is the first
+    that fits: ``'no id'``, ``'no lines'``, ``'shared'`` (several clients report the order),
+    ``'no value'``, else ``'matched'``. Orders that nobody reports make one row
+    ``'unclaimed'`` without an arm. ``copied_value`` is the part of ``line_value`` that comes
+    from line items delivered more than once.
+    """
+    lines = line_items.filter(F.col("order_id").isNotNull()).groupBy("order_id", "line_number")
+    once = F.coalesce(F.max("value"), F.lit(0))
+    sums = (
+        lines.agg(F.sum("value").alias("value"), (F.coalesce(F.sum("value"), F.lit(0)) - once).alias("copied"))
+        .groupBy("order_id")
+        .agg(F.sum("value").alias("value"), F.sum("copied").alias("copied"), F.lit(True).alias("has_lines"))
+    )
+    with_id = orders.filter(F.col("order_id").isNotNull())
+    reporters = with_id.groupBy("order_id").agg(F.count(F.lit(1)).alias("reporters"))
+    status = (
+        F.when(F.col("reporters").isNull(), "unclaimed")
+        .when(F.col("has_lines").isNull(), "no lines")
+        .when(F.col("reporters") > 1, "shared")
+        .when(F.col("value").isNull(), "no value")
+        .otherwise("matched")
+    )
+    known = reporters.join(sums, "order_id", "full").select("order_id", status.alias("status"), "value", "copied")
+    # Entries without an id stay out of the join, where they would all meet in one task.
+    no_id = orders.filter(F.col("order_id").isNull()).select(
+        "client_id", "arm", F.lit("no id").alias("status"), F.lit(None).alias("value"), F.lit(None).alias("copied")
+    )
+    entries = known.join(with_id, "order_id", "left").select("client_id", "arm", "status", "value", "copied")
+    # Per client first, so that clients are counted without a distinct count.
+    money = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("decimal(28,2)").alias(column)
+    per_client = (
+        entries.unionByName(no_id)
+        .groupBy("arm", "status", "client_id")
+        .agg(F.count(F.lit(1)).alias("entries"), money("value"), money("copied"))
+    )
+    return (
+        per_client.groupBy("arm", "status")
+        .agg(F.sum("entries").alias("entries"), F.count("client_id").alias("clients"), money("value"), money("copied"))
+        .select("arm", "status", "entries", "clients", F.col("value").alias("line_value"), F.col("copied").alias("copied_value"))
+    )

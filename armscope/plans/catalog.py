@@ -429,6 +429,12 @@ def product_sales_by_arm(spark: SparkSession, data_dir: str, cfg: ExperimentConf
     )
 
 
+def order_reconciliation(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Per arm, how the orders reported by the page fare in the order system."""
+    events, assignments = _assigned(spark, data_dir, cfg)
+    return orders.reconcile_orders(orders.extract_orders(events, assignments, cfg), line_items_of(spark, data_dir))
+
+
 def ordered_funnel(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Clients per arm that took the five funnel steps one after another."""
     events, assignments = _assigned(spark, data_dir, cfg)

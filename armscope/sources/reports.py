@@ -8,6 +8,8 @@ so a run that stopped part way never passes for a complete report.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,9 +82,13 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder whose write committed (it holds ``_SUCCESS``)."""
+    """True when ``path`` is a folder whose write committed (it holds ``_SUCCESS``), or a
+    single file, as other tools save a report."""
     jvm, fs = _jvm_fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")))
+    found = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    if not fs.exists(found):
+        return False
+    return bool(fs.getFileStatus(found).isFile() or fs.exists(jvm.org.apache.hadoop.fs.Path(found, "_SUCCESS")))
 
 
 def locate_report(spark: SparkSession, report_dir: str, name: str) -> str:
@@ -102,6 +108,18 @@ def locate_report(spark: SparkSession, report_dir: str, name: str) -> str:
     raise ReportMissingError(f"saved report {name!r} is missing or incomplete under {base}")
 
 
+def require_reports(spark: SparkSession, report_dir: str, names: Iterable[str]) -> None:
+    """Raise ``ReportMissingError`` naming every one of ``names`` that isn't saved complete."""
+    missing = []
+    for name in names:
+        try:
+            locate_report(spark, report_dir, name)
+        except ReportMissingError:
+            missing.append(name)
+    if missing:
+        raise ReportMissingError(f"saved report(s) missing under {report_dir}: {', '.join(missing)}")
+
+
 def read_report(
     spark: SparkSession, report_dir: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:

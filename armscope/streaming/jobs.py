@@ -61,6 +61,8 @@ class SnapshotTable:
             fs.delete(jvm.org.apache.hadoop.fs.Path(self._written.pop(0)), True)
 
     def latest(self) -> str | None:
+        """Folder of the newest complete version; None before the first write. Raises when
+        versions exist but none is complete, rather than pass for an empty table."""
         jvm, fs = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -73,6 +75,8 @@ class SnapshotTable:
         for name in reversed(versions):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/_SUCCESS")):
                 return f"{self.root}/{name}"
+        if versions:
+            raise RuntimeError(f"no complete version of the table under {self.root}")
         return None
 
     def read(self) -> DataFrame:
@@ -208,7 +212,12 @@ def _run(
     trigger: dict,
 ) -> DataFrame:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write(derive(batch), batch_id)
+        # Kept while it is used: each further read would evaluate the state again.
+        batch.persist()
+        try:
+            table.write(derive(batch), batch_id)
+        finally:
+            batch.unpersist()
 
     query = (
         state.writeStream.outputMode("complete")
