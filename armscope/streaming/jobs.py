@@ -210,14 +210,16 @@ def _run(
     table: SnapshotTable,
     checkpoint: str,
     trigger: dict,
+    staged: SnapshotTable | None = None,
 ) -> DataFrame:
+    """Runs the stream and returns ``table``. Where ``derive`` reads the state several times,
+    ``staged`` takes it once per batch; each read would otherwise evaluate the state anew."""
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Kept while it is used: each further read would evaluate the state again.
-        batch.persist()
-        try:
-            table.write(derive(batch), batch_id)
-        finally:
-            batch.unpersist()
+        if staged is not None:
+            staged.write(batch, batch_id)
+            batch = staged.read()
+        table.write(derive(batch), batch_id)
 
     query = (
         state.writeStream.outputMode("complete")
@@ -298,13 +300,15 @@ def run_revenue_stream(
         return reports.revenue_metrics(totals, population)
 
     table = SnapshotTable(spark, table_dir, REVENUE_METRICS)
+    state = client_order_state(events, cfg)
     return _run(
         spark,
-        client_order_state(events, cfg),
+        state,
         derive,
         table,
         checkpoint,
         trigger or {"availableNow": True},
+        staged=SnapshotTable(spark, f"{table_dir.rstrip('/')}-clients", state.schema),
     )
 
 
