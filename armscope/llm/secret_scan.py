@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. ``pattern`` ends in a run that matches greedily; a match counts if it
-    has ``min_length`` characters, or its last run has ``min_value`` characters."""
+    """A kind of secret. ``pattern`` ends in a run or an optional part that matches greedily; a
+    match counts if it has ``min_length`` characters, and its last run ``min_value`` characters."""
 
     kind: str
     pattern: str
@@ -38,9 +38,18 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", "[0-9a-f]+", min_length=24),
 )
+_KEY_LABEL = r"\x20([A-Z]+\x20)*PRIVATE\x20KEY-----"
+# Between the lines of a key: white space, line feeds written as \n, and quotes and signs of source code.
+_KEY_GAP = r"""[\x09-\x0d\x20"'+,>#*]|\\[nrt]"""
+# Up to the END marker, whatever stands before it. A key that is cut off goes as far as its
+# header and base64 lines do.
+_KEY_BODY = (
+    r"((-?-?-?-?[\x00-,.-\xff])*-----END" + _KEY_LABEL
+    + f"|(({_KEY_GAP})+[A-Z][A-Za-z-]+:\\x20[\\x20-\\x7e]+)*(({_KEY_GAP})+" + "[A-Za-z0-9+/]" * 16 + f"[A-Za-z0-9+/]*=*)+(({_KEY_GAP})+[A-Za-z0-9+/]+=+)?)?"
+)
 # Published token formats of common services.
 SERVICE_RULES = (
-    Rule("private_key", r"-----BEGIN\x20([A-Z]+\x20)*PRIVATE\x20KEY-----"),
+    Rule("private_key", "-----BEGIN" + _KEY_LABEL + _KEY_BODY),
     Rule("github", "gh[pousr]_[A-Za-z0-9]+", min_length=40),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", min_length=20),
     Rule("google", "AIza[A-Za-z0-9_-]+", min_length=39),
@@ -119,11 +128,14 @@ def _reverse(tree):
 
 
 def _first_completion(tree):
-    """The tree with its last greedy run cut to one byte: it completes as soon as the rule can."""
+    """The tree with its last greedy run cut to one byte, and without an optional end: it
+    completes as soon as the rule can."""
     kind, body = tree
     if kind == "plus":
         return body
     if kind == "cat":
+        while len(body) > 1 and body[-1][0] in ("opt", "star"):
+            body = body[:-1]
         return kind, [*body[:-1], _first_completion(body[-1])]
     return (kind, [_first_completion(x) for x in body]) if kind == "alt" else tree
 
