@@ -9,8 +9,8 @@ and last byte: the reversed one walks left, the forward one right.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret. ``pattern`` ends in a run or an optional part that matches greedily; a
-    match counts if it has ``min_length`` characters, and its last run ``min_value`` characters."""
+    match counts if it has ``min_length`` characters, and its last run ``min_value`` characters.
+    ``cut`` gives how much of a match belongs to the secret, where counting characters in the
+    pattern would multiply the automaton's states."""
 
     kind: str
     pattern: str
     min_length: int = 1
     min_value: int = 1
+    cut: Callable[[bytes], int] = len
 
 
 def _either_case(words: str) -> str:
@@ -41,15 +44,27 @@ BASE_RULES = (
 _KEY_LABEL = r"\x20([A-Z]+\x20)*PRIVATE\x20KEY-----"
 # Between the lines of a key: white space, line feeds written as \n, and quotes and signs of source code.
 _KEY_GAP = r"""[\x09-\x0d\x20"'+,>#*]|\\[nrt]"""
-# Up to the END marker, whatever stands before it. A key that is cut off goes as far as its
-# header and base64 lines do.
+# Up to the END marker, whatever stands before it. A key that is cut off goes on over headers
+# and runs of base64 characters, and is then cut where these stop being lines of a key.
 _KEY_BODY = (
     r"((-?-?-?-?[\x00-,.-\xff])*-----END" + _KEY_LABEL
-    + f"|(({_KEY_GAP})+[A-Z][A-Za-z-]+:\\x20[\\x20-\\x7e]+)*(({_KEY_GAP})+" + "[A-Za-z0-9+/]" * 16 + f"[A-Za-z0-9+/]*=*)+(({_KEY_GAP})+[A-Za-z0-9+/]+=+)?)?"
+    + f"|(({_KEY_GAP})+[A-Z][A-Za-z-]+:\\x20[\\x20-\\x7e]+)*(({_KEY_GAP})+[A-Za-z0-9+/]+=*)+)?"
 )
+_KEY_LINES = re.compile(
+    rb"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    + rb"((?:(?:G)++[A-Z][A-Za-z-]++: (?:(?!\\[nr])[\x20-\x7e])++)*+(?:(?:G)++[A-Za-z0-9+/]{16,}+=*+)++(?:(?:G)++[A-Za-z0-9+/]++=++)?)?".replace(b"G", _KEY_GAP.encode())
+)
+
+
+def _key_length(match: bytes) -> int:
+    """A whole key, or as much of one without END marker as has lines of 16 characters or more,
+    and one last line padded with ``=``."""
+    return len(match) if b"-----END" in match else _KEY_LINES.match(match).end()
+
+
 # Published token formats of common services.
 SERVICE_RULES = (
-    Rule("private_key", "-----BEGIN" + _KEY_LABEL + _KEY_BODY),
+    Rule("private_key", "-----BEGIN" + _KEY_LABEL + _KEY_BODY, cut=_key_length),
     Rule("github", "gh[pousr]_[A-Za-z0-9]+", min_length=40),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", min_length=20),
     Rule("google", "AIza[A-Za-z0-9_-]+", min_length=39),
@@ -140,8 +155,13 @@ def _first_completion(tree):
     return (kind, [_first_completion(x) for x in body]) if kind == "alt" else tree
 
 
+MOST_STATES = 20_000
+
+
 class Automaton:
-    """A minimal deterministic automaton of several patterns.
+    """A minimal deterministic automaton of several patterns. Patterns that need more than
+    ``MOST_STATES`` states before minimisation are refused, since subset construction can grow
+    exponentially, for instance with repeat counts after an ambiguous part.
 
     ``table[state + byte_class[byte]]`` is the next state, already multiplied by the number of
     classes; states from ``accepting`` on complete the rules in ``hits[state]``.
@@ -210,6 +230,8 @@ class Automaton:
             for c in range(width):
                 target = closure({t for s in current for members, t in edges[s] if sample[c] in members})
                 if target not in index:
+                    if len(order) >= MOST_STATES:
+                        raise ValueError(f"the patterns need more than {MOST_STATES} states")
                     index[target] = len(order)
                     order.append(target)
                 row.append(index[target])
@@ -298,6 +320,7 @@ class SecretScanner:
                 break
             if state >= ahead.accepting:
                 value, stop = value or at, at + 1
+        stop = start + rule.cut(data[start:stop])
         done[r] = stop
         if stop - start >= rule.min_length and stop - value >= rule.min_value:
             found.append((start, stop, r))
