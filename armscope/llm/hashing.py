@@ -13,6 +13,10 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IS_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 _SALTS = np.random.default_rng(20).integers(1, 1 << 63, size=256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 5
+# What text is normalised to, byte by byte: A-Z in lower case, other ASCII characters outside
+# the named ones as gaps, everything beyond ASCII as it is.
+LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
+LETTERS_AND_DIGITS = bytes(b if 48 <= b <= 57 else LETTERS[b] for b in range(256))
 
 
 def portions(batches: Iterator[pd.DataFrame], chars: int = 3_000_000) -> Iterator[pd.DataFrame]:
@@ -26,6 +30,18 @@ def portions(batches: Iterator[pd.DataFrame], chars: int = 3_000_000) -> Iterato
                 yield batch.iloc[start:end].reset_index(drop=True)
 
 
+def word_lists(text: str | None, normal: bytes, size: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The words of a text after normalisation, in lists from about ``size`` characters each, so
+    that a very long text never has all its words in memory. A null text has none."""
+    at = 0
+    while text and at < len(text):
+        end = at + size
+        while end < len(text) and (text[end] > "\x7f" or normal[ord(text[end])] != 32):
+            end += 1
+        yield text[at:end].encode("utf-8", "replace").translate(normal).split()
+        at = end
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values, so that every bit depends on all of them."""
     x = x ^ (x >> np.uint64(30))

@@ -10,6 +10,7 @@ from armscope.llm import (
     bpe,
     decontaminate,
     html_text,
+    importance,
     line_quality,
     masked_lm,
     passages,
@@ -75,3 +76,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of junk and of abuse for each document, and whether it is kept."""
     docs = _table(spark, data_dir, "documents")
     return quality_model.score_documents(docs, quality_model.fit(docs, _table(spark, data_dir, "labels")))
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents weighted by how much their words resemble the benchmark's, and a tenth drawn."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
