@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from armscope.llm import (
     bpe,
     decontaminate,
+    divergence,
     html_text,
     importance,
     line_quality,
@@ -81,3 +82,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents weighted by how much their words resemble the benchmark's, and a tenth drawn."""
     return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's words differ from those of the other sources in its language."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
