@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from armscope.llm import (
     bpe,
@@ -14,6 +15,7 @@ from armscope.llm import (
     importance,
     line_quality,
     masked_lm,
+    packing,
     passages,
     quality_model,
     secret_scan,
@@ -21,6 +23,7 @@ from armscope.llm import (
 )
 
 VOCABULARY = "byte_bpe_50k.json"
+PACKING_VOCABULARY = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +90,11 @@ def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each source's words differ from those of the other sources in its language."""
     return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences, and the CRC-32
+    of its ids."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PACKING_VOCABULARY)
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), packing.WordTokenizer.from_file(path))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
