@@ -5,12 +5,17 @@ a sequence is a cutting-stock problem over the histogram of piece lengths: a lin
 columns, the patterns, are generated as needed by a knapsack over its prices. Each pattern is
 repeated a whole number of times and handed to the pieces by their rank among those of their
 length. The few pieces that rounding leaves over are joined and cut at sequence ends.
+
+Tokens are written once and stay where they are; the packing is an index of their pieces.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,8 +31,9 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 # Lengths are told apart in steps of a 512th of a sequence, so the program has 512 rows at most.
 STEPS = 512
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 1_000_000
 MEMO_BYTES = 32
+_WORD_WITH_STOP = re.compile(rb"([A-Za-z])([.,;:!?])")
 NEAR_OPTIMAL = 1e-4  # how far the number of sequences may lie above the program's lower bound
 MOST_ROUNDS = 2_000
 
@@ -35,7 +41,9 @@ MOST_ROUNDS = 2_000
 class WordTokenizer:
     """Token ids of whole texts by a vocabulary that never joins characters across white space.
 
-    Words between ASCII white space are encoded by the tokenizers library and remembered.
+    Words between ASCII white space are encoded by the tokenizers library and remembered; so that
+    fewer differ, stops after a word are set apart and plain texts put in lower case, as the
+    vocabulary does anyway.
     """
 
     def __init__(self, definition: str, end_token: int = END_TOKEN):
@@ -53,7 +61,6 @@ class WordTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self._end = np.array([self.end_token], "<u4").tobytes()
 
     def __getstate__(self):
         return self.definition, self.end_token
@@ -62,21 +69,27 @@ class WordTokenizer:
         self.definition, self.end_token = state
         self._start()
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers, with the end token last."""
-        words, known = (text or "").encode("utf-8", "replace").split(), self._known
-        missing = list(set(words).difference(known))
-        if missing:
-            if len(known) > MEMO_ENTRIES:
-                known.clear()
-                missing = list(set(words))
-            encoded = self._library.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-            fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(missing, encoded)}
-            ids = b"".join([known.get(w) or fresh.get(w, b"") for w in words])
-            known.update((w, i) for w, i in fresh.items() if len(w) <= MEMO_BYTES)
-        else:
-            ids = b"".join(map(known.__getitem__, words))
-        return ids + self._end
+    @staticmethod
+    def _words(text: str | None) -> list[bytes]:
+        data = (text or "").encode("utf-8", "replace")
+        if data.isascii() and b"<|" not in data:  # the names of special tokens keep their case
+            data = data.lower()
+        return _WORD_WITH_STOP.sub(rb"\1 \2", data).split()
+
+    def encode(self, texts) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers, with the end token last."""
+        words, known = [self._words(text) for text in texts], self._known
+        if len(known) > MEMO_ENTRIES:
+            known.clear()
+        missing = list(set(chain.from_iterable(words)).difference(known))
+        encoded = self._library.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, encoded))
+        end = np.array([self.end_token], "<u4").tobytes()
+        out = [b"".join([*map(known.__getitem__, text), end]) for text in words]
+        for word in missing:
+            if len(word) > MEMO_BYTES:
+                del known[word]
+        return out
 
 
 def valuable_patterns(prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -186,15 +199,37 @@ class Slots:
         return sequence, order
 
 
-def plan_sequences(lengths: DataFrame, size: int = SEQUENCE_TOKENS, steps: int = STEPS) -> DataFrame:
-    """Assigns (doc_id, doc_tokens) to sequences of ``size`` tokens, a multiple of ``steps``.
+def _pieces_crc32(ids: bytes, pieces: Iterator[tuple[int, int]]) -> list[int]:
+    return [crc32(ids[4 * start : 4 * (start + length)]) for start, length in pieces]
+
+
+def tokenize(docs: DataFrame, tokenizer: WordTokenizer, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Writes the tokens of all documents: (doc_id, doc_tokens, ids, checks), the ids as
+    little-endian unsigned 32-bit integers, and a CRC-32 for every ``size`` of them."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in portions(batches):
+            ids = shared.value.encode(batch["text"])
+            checks = [_pieces_crc32(i, ((at, size) for at in range(0, len(i) // 4, size))) for i in ids]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "doc_tokens": [len(i) // 4 for i in ids], "ids": ids, "checks": checks})
+
+    return stored(docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, doc_tokens long, ids binary, checks array<long>"), "tokens")
+
 
-    Returns one row per piece: doc_id, doc_tokens, start, length, sequence_id, offset. Every
-    token lies in one piece; the pieces of a sequence follow each other without a gap.
+def pack(tokens: DataFrame, size: int = SEQUENCE_TOKENS, steps: int = STEPS) -> DataFrame:
+    """Assigns the documents that ``tokenize`` wrote to sequences of at most ``size`` tokens, a
+    multiple of ``steps``.
+
+    Returns one row per piece: doc_id, start (tokens of the document before it), length,
+    ids_crc32 (of the piece's ids, for whoever reads them), doc_tokens, sequence_id and offset
+    within the sequence. Every token lies in one piece, and the pieces of a sequence follow each
+    other without a gap. Sequences that fall short of ``size`` are to be padded.
     """
     unit = size // steps
-    starts = F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.lit(size).cast("long"))
-    pieces = lengths.where("doc_tokens > 0").withColumn("start", F.explode(starts)).withColumn("length", F.least(F.lit(size), F.col("doc_tokens") - F.col("start")))
+    pieces = tokens.select("doc_id", "doc_tokens", F.posexplode("checks").alias("start", "ids_crc32")).withColumn("start", F.col("start").cast("long") * size)
+    pieces = pieces.withColumn("length", F.least(F.lit(size), F.col("doc_tokens") - F.col("start")))
     pieces = pieces.withColumn("step", F.ceil(F.col("length") / unit).cast("int"))
     ranked = numbered(pieces, F.desc("step"), F.asc("doc_id"), F.asc("start"))
     demand = np.zeros(steps, np.int64)
@@ -210,7 +245,7 @@ def plan_sequences(lengths: DataFrame, size: int = SEQUENCE_TOKENS, steps: int =
         return pd.DataFrame({"sequence": sequence, "place": order})
 
     dealt = stored(ranked.withColumn("slot", placed("step", "position")), "dealt")
-    columns = ["doc_id", "doc_tokens", "start", "length", "sequence_id", "offset"]
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     inside = Window.partitionBy("slot.sequence").orderBy("slot.place").rowsBetween(Window.unboundedPreceding, -1)
     whole = dealt.where("slot.sequence >= 0").withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).withColumn("sequence_id", F.col("slot.sequence"))
     # Rounding leaves less than one sequence for each step: a bounded number of pieces, joined
@@ -220,36 +255,33 @@ def plan_sequences(lengths: DataFrame, size: int = SEQUENCE_TOKENS, steps: int =
     until = F.col("at") + F.col("length")
     cut = line.withColumn("window", F.explode(F.sequence(F.floor(F.col("at") / size), F.floor((until - 1) / size))))
     low, high = F.greatest("at", F.col("window") * size), F.least(until, (F.col("window") + 1) * size)
-    rest = cut.select("doc_id", "doc_tokens", (F.col("start") + low - F.col("at")).alias("start"), (high - low).alias("length"), (F.col("window") + slots.sequences).alias("sequence_id"), (low % size).alias("offset"))
+    rest = cut.select(
+        "doc_id", (F.col("start") + low - F.col("at")).alias("start"), (high - low).alias("length"), (F.col("window") + slots.sequences).alias("sequence_id"), (low % size).alias("offset")
+    )
+    by_document = stored(rest.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("parts")), "cut")
+
+    @F.pandas_udf("array<long>")
+    def checked(ids: pd.Series, parts: pd.Series) -> pd.Series:
+        return pd.Series([_pieces_crc32(i, ((p["start"], p["length"]) for p in of)) for i, of in zip(ids, parts)])
+
+    found = tokens.select("doc_id", "doc_tokens", "ids").join(F.broadcast(by_document), "doc_id")
+    part = found.withColumn("part", F.explode(F.arrays_zip("parts", checked("ids", "parts").alias("ids_crc32"))))
+    rest = part.select("doc_id", "doc_tokens", "part.parts.*", "part.ids_crc32")
     return whole.select(columns).union(rest.select(columns))
 
 
+def sequences(tokens: DataFrame, pieces: DataFrame) -> DataFrame:
+    """(sequence_id, ids): the ids of every packed sequence, not padded."""
+    own = F.substring("ids", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    parts = tokens.select("doc_id", "ids").join(pieces, "doc_id").select("sequence_id", F.struct("offset", own.alias("ids")).alias("part"))
+    joined = F.aggregate(F.array_sort(F.collect_list("part")), F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
+    return parts.groupBy("sequence_id").agg(joined.alias("ids"))
+
+
 def pack_documents(docs: DataFrame, tokenizer: WordTokenizer, size: int = SEQUENCE_TOKENS, steps: int = STEPS) -> DataFrame:
-    """Packs all documents into sequences of at most ``size`` tokens.
+    """Tokenizes and packs all documents; returns the pieces that ``pack`` gives.
 
     ``docs`` has doc_id (unique, not null) and text; other columns are ignored. Each document ends
-    with the end token, which is all that an empty or null text has. Returns one row per piece:
-    doc_id, start (tokens of the document before it), length, ids (little-endian unsigned 32-bit
-    integers), doc_tokens, sequence_id and offset within the sequence. Sequences that fall short
-    of ``size`` are to be padded. Empty ``docs`` give no rows.
+    with the end token, which is all that an empty or null text has. Empty ``docs`` give no rows.
     """
-    docs = docs.select("doc_id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in portions(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "doc_tokens": [len(shared.value.encode(t)) // 4 for t in batch["text"]]})
-
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in portions(batches):
-            rows = []
-            for doc, text, pieces in zip(batch["doc_id"], batch["text"], batch["pieces"]):
-                ids = shared.value.encode(text)
-                rows += [(doc, p["start"], p["length"], ids[4 * p["start"] : 4 * (p["start"] + p["length"])], len(ids) // 4, p["sequence_id"], p["offset"]) for p in pieces]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-
-    pieces = plan_sequences(docs.mapInPandas(measure, f"doc_id {kind}, doc_tokens long"), size, steps)
-    # A document's pieces are bounded by its text.
-    by_document = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
-    return docs.join(by_document, "doc_id").mapInPandas(fill, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return pack(tokenize(docs, tokenizer, size), size, steps)

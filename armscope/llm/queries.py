@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from armscope.llm import (
     bpe,
@@ -96,5 +95,4 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Where each piece of every document lies in the packed training sequences, and the CRC-32
     of its ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PACKING_VOCABULARY)
-    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), packing.WordTokenizer.from_file(path))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return packing.pack_documents(_table(spark, data_dir, "documents"), packing.WordTokenizer.from_file(path))

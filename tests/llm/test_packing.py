@@ -3,12 +3,13 @@
 import os
 import random
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from armscope.llm.packing import WordTokenizer, cutting_patterns, pack_documents, plan_sequences, valuable_patterns
+from armscope.llm.packing import WordTokenizer, cutting_patterns, pack, pack_documents, sequences, tokenize, valuable_patterns
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -16,12 +17,12 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def test_ids_equal_the_library():
     library, ours = Tokenizer.from_file(VOCABULARY), WordTokenizer.from_file(VOCABULARY)
     rng = random.Random(1)
-    pieces = ["Word", "it's", "don't!", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", "　", "é", " ́x", "ΟΔΟΣ", "İ", "ﬁ", "日本", "🙂", "<|endoftext|>", "<|startoftext|>x", "12", "3.5", "-", "\0", "가", "ᄀ", "ᅡ"]
+    pieces = ["Word", "it's", "don't!", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", "　", "é", " ́x", "ΟΔΟΣ", "İ", "ﬁ", "日本", "🙂", "<|endoftext|>", "<|startoftext|>x", "12", "3.5", "-", "\0", "가", "ᄀ", "ᅡ", "H\u0331", "Q.'s", "<|ENDOFTEXT|>"]
     texts = ["", " ", "a" * 3000] + ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(3000)]
-    for text in texts + texts[:50]:
-        expected = library.encode(text, add_special_tokens=False).ids + [1]
-        assert np.frombuffer(ours.encode(text), "<u4").tolist() == expected, ascii(text)
-    assert ours.encode(None) == ours.encode("")
+    for _ in range(2):  # the second time from memory
+        for text, ids in zip(texts, ours.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids + [1], ascii(text)
+    assert ours.encode([None]) == ours.encode([""])
 
 
 def test_knapsack_is_optimal():
@@ -69,8 +70,9 @@ def check_plan(rows, lengths, size):
 def test_plan(spark, n):
     rng = random.Random(n)
     lengths = {i: rng.choice([1, 2, 64, 70, 256, 257, 512, 5000, rng.randint(1, 255)]) for i in range(n)}
-    table = spark.createDataFrame(list(lengths.items()), "doc_id long, doc_tokens long").repartition(3)
-    padding = check_plan(plan_sequences(table, 256, 64).collect(), lengths, 256)
+    rows = [(i, n, bytes(4 * n), [0] * -(-n // 256)) for i, n in lengths.items()]
+    tokens = spark.createDataFrame(rows, "doc_id long, doc_tokens long, ids binary, checks array<long>").repartition(3)
+    padding = check_plan(pack(tokens, 256, 64).collect(), lengths, 256)
     assert n < 3000 or padding < 0.02
 
 
@@ -79,8 +81,13 @@ def test_documents(spark):
     texts = [None, "", " ", "same text", "same text", "long " * 5000] + [" ".join(rng.choices(["The", "quick", "fox", "señor"], k=rng.randint(1, 900))) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(4)
     tokenizer = WordTokenizer.from_file(VOCABULARY)
+    ids = tokenizer.encode(texts)
     rows = pack_documents(docs, tokenizer).collect()
-    check_plan(rows, {i: len(tokenizer.encode(t)) // 4 for i, t in enumerate(texts)}, 2048)
-    for i, text in enumerate(texts):
-        assert b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i) == tokenizer.encode(text)
+    check_plan(rows, {i: len(of) // 4 for i, of in enumerate(ids)}, 2048)
+    assert all(r.ids_crc32 == crc32(ids[r.doc_id][4 * r.start : 4 * (r.start + r.length)]) for r in rows)
     assert pack_documents(docs.limit(0), tokenizer).count() == 0
+    tokens = tokenize(docs, tokenizer)
+    pieces = pack(tokens).collect()
+    for row in sequences(tokens, spark.createDataFrame(pieces)).collect():
+        own = sorted((p for p in pieces if p.sequence_id == row.sequence_id), key=lambda p: p.offset)
+        assert row.ids == b"".join(ids[p.doc_id][4 * p.start : 4 * (p.start + p.length)] for p in own)
