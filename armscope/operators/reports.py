@@ -35,9 +35,14 @@ def linear_funnel(features: DataFrame) -> DataFrame:
         F.sum("has_ci").cast("bigint").alias("checkout_initiated"),
         F.sum("has_co").cast("bigint").alias("completed"),
     )
+    return funnel_percentages(funnel)
+
+
+def funnel_percentages(counts: DataFrame) -> DataFrame:
+    """The linear funnel from each arm's counts of clients."""
     users = F.col("base_users")
     return _by_arm(
-        funnel.select(
+        counts.select(
             "arm",
             "base_users",
             "page_viewed",

@@ -16,7 +16,7 @@ from armscope.config import DEFAULT, ExperimentConfig
 from armscope.operators import activity, cohort, drivers, journeys, orders, reports, shaping, significance, trend
 from armscope.plans import dashboard, report_job
 from armscope.session import work_dir
-from armscope.sources import tables
+from armscope.sources import merged, tables
 from armscope.sources import reports as saved
 from armscope.sources.reports import REPORT_NAMES
 
@@ -475,6 +475,14 @@ def event_log_ingest(spark: SparkSession, data_dir: str, cfg: ExperimentConfig =
     return spark.read.parquet(result.path)
 
 
+def event_table_merge(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Merge the event log into a clean event table, one day's delivery at a time; returns the table."""
+    table = merged.event_table(spark, work_dir(spark, "event-table"))
+    for delivery in merged.daily_deliveries(events_of(spark, data_dir)):
+        table.merge(delivery)
+    return table.read()
+
+
 def line_items_ingest(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
     """Load line items into a typed table; returns the table."""
     result = tables.ingest_line_items(

@@ -4,14 +4,16 @@ Events may arrive in any order and in any number of micro-batches; a late exposu
 is earlier than the one seen so far must move the client (and the client's counts) to
 the other arm. Every per-client quantity the reports need is monotone: the first
 exposure is a minimum, the behaviour flags are maxima, and the client's orders form a
-set. So one streaming aggregation keyed by client holds all the state, in Spark's
-checkpointed state store, and re-sent or repeated rows change nothing.
-
-Each micro-batch then derives the keyed result table (per client, or per arm) from the
-client state with the same batch operators the reports use, and replaces a versioned
-snapshot of it. A restart resumes from the checkpoint: offsets, state and the sink's
-batch id move together, so no row is lost or counted twice, and a replayed batch
-rewrites the same snapshot version.
+set, so re-sent or repeated rows change nothing.
+
+Assignment and funnel keep a saved table of clients. A micro-batch is folded to one row per
+client and merged into it, which rewrites only the parts that hold changed clients. The funnel
+then moves by differences: what each changed client counted for before is taken back, and what
+it counts for now is added. A batch repeated after a stop finds its merge done and takes the
+same changes from it.
+
+Revenue keeps its clients and orders in Spark's checkpointed state, and derives the arms' totals
+from all of them in each micro-batch.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from armscope.config import DEFAULT, ExperimentConfig
 from armscope.functions.payload import as_whole_bigint, payload_text
 from armscope.operators import orders, reports
 from armscope.session import work_dir
+from armscope.sources.merged import MergedTable
 from armscope.sources.schemas import EVENT_LOG, LINEAR_FUNNEL, REVENUE_METRICS
 from armscope.sources.tables import read_line_items
 
@@ -60,9 +63,10 @@ class SnapshotTable:
         while len(self._written) > 2:
             fs.delete(jvm.org.apache.hadoop.fs.Path(self._written.pop(0)), True)
 
-    def latest(self) -> str | None:
-        """Folder of the newest complete version; None before the first write. Raises when
-        versions exist but none is complete, rather than pass for an empty table."""
+    def latest(self, before: int | None = None) -> str | None:
+        """Folder of the newest complete version, on request of those before a batch; None if
+        there is none yet. Raises when versions exist but none is complete, rather than pass
+        for an empty table."""
         jvm, fs = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -72,6 +76,8 @@ class SnapshotTable:
             for s in fs.listStatus(root)
             if s.isDirectory() and str(s.getPath().getName()).startswith("v=")
         )
+        if before is not None:
+            versions = [name for name in versions if int(name.removeprefix("v=")) < before]
         for name in reversed(versions):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/_SUCCESS")):
                 return f"{self.root}/{name}"
@@ -79,8 +85,8 @@ class SnapshotTable:
             raise RuntimeError(f"no complete version of the table under {self.root}")
         return None
 
-    def read(self) -> DataFrame:
-        path = self.latest()
+    def read(self, before: int | None = None) -> DataFrame:
+        path = self.latest(before)
         if path is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
@@ -123,8 +129,13 @@ def _valid_flag(cfg: ExperimentConfig) -> Column:
     return F.max(F.when(_valid(cfg), 1).otherwise(0))
 
 
-# Flags kept per client; bit 0 is "has any valid event", bit i+1 the i-th activity.
-_FLAGS = ("has_valid", "has_pv", "has_sc", "has_atc", "has_ci", "has_co")
+# Counts of the funnel by bit of a client's activity: any valid event, then the page steps.
+FUNNEL_COUNTS = ("base_users", "page_viewed", "size_changed", "atc", "checkout_initiated", "completed")
+EXPOSURE = (
+    T.StructType().add("ts_missing", "boolean").add("ts", T.TimestampNTZType()).add("arm_missing", "boolean").add("arm", "string")
+)
+CLIENT_STATE = T.StructType().add("client_id", "string").add("first_exposure", EXPOSURE).add("activity", "integer")
+CLIENT_PARTS = 32
 
 
 def _activity_code(cfg: ExperimentConfig) -> Column:
@@ -143,11 +154,10 @@ def _activity_code(cfg: ExperimentConfig) -> Column:
 
 
 def client_state(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
-    """Streaming per-client state: ``client_id, first_exposure, activity``.
+    """What some events say about their clients: ``client_id, first_exposure, activity``.
 
-    ``activity`` holds the valid-activity flags as bits (one bitwise OR per client, so the
-    state stays one integer); ``_decode_activity`` turns them into ``has_valid, has_pv,
-    has_sc, has_atc, has_ci, has_co``.
+    ``activity`` holds a bit for each of ``FUNNEL_COUNTS`` that the client counts for, so one
+    bitwise OR keeps them current.
     """
     return (
         events.filter(F.col("client_id").isNotNull())
@@ -159,13 +169,28 @@ def client_state(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFram
     )
 
 
-def _decode_activity(state: DataFrame) -> DataFrame:
-    bits = F.col("activity")
-    return state.select(
-        "client_id",
-        "first_exposure",
-        *[(bits.bitwiseAND(F.lit(1 << i)) != 0).cast("int").alias(flag) for i, flag in enumerate(_FLAGS)],
-    )
+def _client_table(spark: SparkSession, root: str, parts: int) -> MergedTable:
+    """One row per client with its first exposure and activity so far."""
+
+    def combine(states: DataFrame) -> DataFrame:
+        return states.groupBy("client_id").agg(F.min("first_exposure").alias("first_exposure"), F.bit_or("activity").alias("activity"))
+
+    return MergedTable(spark, root, CLIENT_STATE, ["client_id"], combine, F.pmod(F.xxhash64("client_id"), F.lit(parts)))
+
+
+def _counts(client: str) -> list[Column]:
+    """What a client adds to its arm's funnel: nothing without an arm or a valid event."""
+    bits = F.col(f"{client}.activity")
+    in_arm = F.col(f"{client}.first_exposure.arm").isNotNull() & (bits.bitwiseAND(F.lit(1)) != 0)
+    counted = lambda i: F.when(in_arm & (bits.bitwiseAND(F.lit(1 << i)) != 0), 1).otherwise(0)
+    return [counted(i).cast("bigint").alias(name) for i, name in enumerate(FUNNEL_COUNTS)]
+
+
+def funnel_changes(changes: DataFrame) -> DataFrame:
+    """By how much changed clients (``old``, ``new``) move each arm's counts."""
+    side = lambda client: changes.select(F.col(f"{client}.first_exposure.arm").alias("arm"), *_counts(client))
+    taken_back = side("old").select("arm", *((-F.col(name)).alias(name) for name in FUNNEL_COUNTS))
+    return side("new").union(taken_back).where("arm IS NOT NULL").groupBy("arm").agg(*(F.sum(name).alias(name) for name in FUNNEL_COUNTS))
 
 
 def client_order_state(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
@@ -198,11 +223,6 @@ def _assigned(state: DataFrame) -> DataFrame:
     return state.withColumn("arm", F.col("first_exposure.arm")).filter(F.col("arm").isNotNull())
 
 
-ASSIGNMENT_SCHEMA = T.StructType(
-    [T.StructField("client_id", T.StringType()), T.StructField("arm", T.StringType())]
-)
-
-
 def _run(
     spark: SparkSession,
     state: DataFrame,
@@ -210,16 +230,14 @@ def _run(
     table: SnapshotTable,
     checkpoint: str,
     trigger: dict,
-    staged: SnapshotTable | None = None,
+    staged: SnapshotTable,
 ) -> DataFrame:
-    """Runs the stream and returns ``table``. Where ``derive`` reads the state several times,
+    """Runs the stream and returns ``table``. ``derive`` reads the state several times, so
     ``staged`` takes it once per batch; each read would otherwise evaluate the state anew."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if staged is not None:
-            staged.write(batch, batch_id)
-            batch = staged.read()
-        table.write(derive(batch), batch_id)
+        staged.write(batch, batch_id)
+        table.write(derive(staged.read()), batch_id)
 
     query = (
         state.writeStream.outputMode("complete")
@@ -232,6 +250,16 @@ def _run(
     return table.read()
 
 
+def _run_batches(events: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> None:
+    query = (
+        events.writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    query.awaitTermination()
+
+
 def run_assignment_stream(
     spark: SparkSession,
     events: DataFrame,
@@ -239,21 +267,21 @@ def run_assignment_stream(
     checkpoint: str,
     cfg: ExperimentConfig = DEFAULT,
     trigger: dict | None = None,
+    parts: int = CLIENT_PARTS,
 ) -> DataFrame:
-    """Keep the client → arm table current; returns the table once the trigger ends."""
-    table = SnapshotTable(spark, table_dir, ASSIGNMENT_SCHEMA)
-    return _run(
-        spark,
-        client_state(events, cfg),
-        lambda batch: _assigned(_decode_activity(batch)).select("client_id", "arm"),
-        table,
-        checkpoint,
-        trigger or {"availableNow": True},
-    )
+    """Keep the client → arm table current; returns the table once the trigger ends.
 
+    ``parts`` is how many parts the table has; a batch rewrites those with changed clients.
+    """
+    table = _client_table(spark, table_dir, parts)
+    exposures = events.filter(F.col("event_name") == cfg.exposure_event)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        # Behaviour plays no part here, so it must not make a client look changed.
+        table.merge(client_state(batch, cfg).withColumn("activity", F.lit(0)), batch_id + 1)
 
-def _features(batch: DataFrame) -> DataFrame:
-    return _assigned(batch).filter(F.col("has_valid") == 1)
+    _run_batches(exposures, each_batch, checkpoint, trigger)
+    return table.read().select("client_id", F.col("first_exposure.arm").alias("arm")).filter(F.col("arm").isNotNull())
 
 
 def run_funnel_stream(
@@ -263,17 +291,23 @@ def run_funnel_stream(
     checkpoint: str,
     cfg: ExperimentConfig = DEFAULT,
     trigger: dict | None = None,
+    parts: int = CLIENT_PARTS,
 ) -> DataFrame:
-    """Keep the per-arm linear funnel current; returns the table once the trigger ends."""
+    """Keep the per-arm linear funnel current; returns the table once the trigger ends.
+
+    The clients it rests on are kept beside it, in ``parts`` parts.
+    """
+    clients = _client_table(spark, f"{table_dir.rstrip('/')}-clients", parts)
     table = SnapshotTable(spark, table_dir, LINEAR_FUNNEL)
-    return _run(
-        spark,
-        client_state(events, cfg),
-        lambda batch: reports.linear_funnel(_features(_decode_activity(batch))),
-        table,
-        checkpoint,
-        trigger or {"availableNow": True},
-    )
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        moved = funnel_changes(clients.merge(client_state(batch, cfg), batch_id + 1))
+        counts = table.read(before=batch_id).select("arm", *FUNNEL_COUNTS).union(moved)
+        counts = counts.groupBy("arm").agg(*(F.sum(name).alias(name) for name in FUNNEL_COUNTS)).where("base_users > 0")
+        table.write(reports.funnel_percentages(counts), batch_id)
+
+    _run_batches(events, each_batch, checkpoint, trigger)
+    return table.read()
 
 
 def run_revenue_stream(

@@ -48,6 +48,27 @@ def test_streams_equal_batch(spark, landing):
     assert_same_rows(got.collect(), expected.collect())
 
 
+def test_a_batch_rewrites_only_parts_with_changed_clients(spark, landing):
+    folder, events = landing
+    base = tempfile.mkdtemp(prefix="armscope-parts-")
+    run = lambda source: jobs.run_assignment_stream(spark, _stream(spark, source, 9), f"{base}/t", f"{base}/cp")
+    source = f"{base}/in"
+    exposures = events.filter("event_name = 'ab_experiment_init'")
+    exposures.coalesce(1).write.parquet(source)
+    run(source)
+    table = jobs._client_table(spark, f"{base}/t", jobs.CLIENT_PARTS)
+    listing = lambda: table._listing(table.versions()[-1])["parts"]
+    before = listing()
+    # Made-up exposure of a known client, earlier than all others, and repeats of all the rest.
+    client = exposures.filter("client_id IS NOT NULL").first().client_id
+    early = exposures.filter(F.col("client_id") == client).limit(1)
+    early = early.withColumn("ingestion_timestamp", F.lit("2001-01-01").cast("timestamp_ntz")).withColumn("event_data", F.lit('{"experiment_var":"moved"}'))
+    exposures.unionByName(early).coalesce(1).write.mode("append").parquet(source)
+    rows = {r.client_id: r.arm for r in run(source).collect()}
+    assert rows[client] == "moved"
+    assert len([part for part, folders in listing().items() if folders != before[part]]) == 1
+
+
 def test_restart_resumes_without_losing_or_doubling(spark, landing):
     folder, events = landing
     base = tempfile.mkdtemp(prefix="armscope-restart-")
