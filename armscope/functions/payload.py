@@ -8,9 +8,11 @@ generated code. A payload that is not well-formed JSON, a missing key and a JSON
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A JSON number written in plain or exponent notation, optionally surrounded by blanks.
 _DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -19,34 +21,41 @@ _PLAIN_WHOLE = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
 _EXPONENT_FORM = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+\s*$"
 
 
-def payload_text(payload: Column | str, key: str) -> Column:
-    """Top-level ``key`` of a JSON object as text.
+# Only JSON as its standard defines it.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def payload_values(payload: Column | str, *keys: str) -> Column:
+    """The named top-level values of a JSON object as a struct of texts, from one strict parse.
 
-    Strings give their content; numbers give a normalised number text; a missing key,
-    JSON null or a malformed (for example truncated) payload gives NULL.
+    Strings give their content; numbers give a normalised number text; a missing key and JSON
+    null give NULL, and of a repeated key the last value counts. The struct is NULL unless the
+    text is one well-formed JSON object.
     """
-    # Read as the one element of a list, so that text after the object breaks the parse.
-    return F.get_json_object(F.concat(F.lit("["), _col(payload), F.lit("]")), f"$[0].{key}")
+    fields = T.StructType([T.StructField(key, T.StringType()) for key in keys])
+    # Wrapped, so that whatever precedes or follows the object breaks the parse.
+    wrapped = F.concat(F.lit('[{"p":'), _col(payload), F.lit("}]"))
+    return F.from_json(wrapped, T.ArrayType(T.StructType([T.StructField("p", fields)])), _STRICT)[0]["p"]
+
+
+def payload_text(payload: Column | str, key: str) -> Column:
+    """Top-level ``key`` of a JSON object as text (see ``payload_values``)."""
+    return payload_values(payload, key)[key]
 
 
-def payload_text_as_written(payload: Column | str, key: str) -> Column:
+def payload_text_as_written(payload: Column | str, key: str, values: Column | None = None) -> Column:
     """Like ``payload_text``, but a number keeps the exact text it has in the payload.
 
-    The JSON parser re-prints numbers (``4000000123.0`` comes back as ``4.000000123E9``),
-    so for an unquoted number the raw token is cut out of the text instead, and used only
-    when it denotes the same value the parser read. A key that also occurs at another depth
-    gives the parser's text.
+    The JSON parser re-prints numbers (``4000000123.0`` comes back as ``4.000000123E9``), so
+    the number is looked up in the text: the first one behind this key, at any depth, that
+    denotes the value the parser read. ``values`` is a struct from ``payload_values`` to use.
     """
     col = _col(payload)
-    parsed = payload_text(col, key)
-    token = F.regexp_extract(
-        col,
-        r'"' + re.escape(key) + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]',
-        1,
-    )
-    once = F.regexp_count(col, F.lit(r'"' + re.escape(key) + r'"\s*:')) == 1
-    same_number = (token != F.lit("")) & once & (token.try_cast("double") == parsed.try_cast("double"))
-    return F.when(same_number, token).otherwise(parsed)
+    parsed = payload_text(col, key) if values is None else values[key]
+    pattern = r'"' + re.escape(key) + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]'
+    tokens = F.regexp_extract_all(col, F.lit(pattern))
+    same = lambda value: F.get(F.filter(tokens, lambda token: token.try_cast("double") == value.try_cast("double")), F.lit(0))
+    return _once(parsed, lambda value: F.coalesce(F.when(value.rlike(_DECIMAL_NUMBER), same(value)), value))
 
 
 def as_whole_bigint(text: Column) -> Column:
@@ -55,16 +64,17 @@ def as_whole_bigint(text: Column) -> Column:
     ``'123'``, ``'123.0'`` and ``'1.23e2'`` give 123; fractions, words, empty text and
     values outside the 64-bit range give NULL.
     """
-    plain = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)", 1).try_cast("bigint")
-    exact = text.try_cast("decimal(38,18)")
-    # The decimal rounds very small fractions to zero.
-    tiny = (exact == 0) & (text.try_cast("double") != 0)
-    return (
-        F.when(text.rlike(_PLAIN_WHOLE), plain)
-        .when(
+
+    def whole(text: Column) -> Column:
+        plain = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)", 1).try_cast("bigint")
+        exact = text.try_cast("decimal(38,18)")
+        # The decimal rounds very small fractions to zero.
+        tiny = (exact == 0) & (text.try_cast("double") != 0)
+        return F.when(text.rlike(_PLAIN_WHOLE), plain).when(
             text.rlike(_EXPONENT_FORM) & (exact == F.floor(exact)) & ~tiny, exact.try_cast("bigint")
         )
-    )
+
+    return _once(text, whole)
 
 
 def as_decimal_double(text: Column) -> Column:
@@ -73,21 +83,21 @@ def as_decimal_double(text: Column) -> Column:
     Words such as ``'n/a'``, ``'NaN'`` or ``'Infinity'`` and Java-only forms such as
     ``'5d'`` give NULL. Values are not clamped.
     """
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return F.regexp_extract(text, _DECIMAL_NUMBER, 0).try_cast("double")
 
 
 def is_json_object(payload: Column | str) -> Column:
     """True when the text is exactly one well-formed JSON object (blanks around it allowed).
 
     Truncated objects, arrays, scalars, single-quoted keys and trailing text are false;
-    NULL text is false.
+    NULL text is false. Keys may repeat.
     """
-    col = _col(payload)
-    # In brackets, text after the object breaks the parse, and a second object is an element.
-    listed = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
-    second = F.try_variant_get(listed, "$[1]", "variant")
-    opens = F.btrim(col, F.lit(" \t\r\n")).startswith("{")
-    return F.coalesce(opens & listed.isNotNull() & second.isNull(), F.lit(False))
+    return payload_values(payload, "").isNotNull()
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _col(c: Column | str) -> Column:

@@ -65,18 +65,26 @@ def session_flow(events: DataFrame, assignments: DataFrame, cfg: ExperimentConfi
     that follows ``from_event`` in the arm.
     """
     visit = ["client_id", "session_id"]
+    at, name = F.col("at"), F.col("event_name")
     once = (
         valid_traffic(events, cfg)
         .filter(F.col("session_id").isNotNull())
         .groupBy(*visit, "event_id", "event_name")
         .agg(F.min("ingestion_timestamp").alias("at"))
+        .withColumn("slice", F.coalesce(F.date_trunc(cfg.exposure_slice, at), F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")))
     )
-    order = Window.partitionBy(*visit).orderBy(F.col("at").asc_nulls_last(), "event_id", "event_name")
-    name = F.col("event_name")
-    placed = once.select("client_id", name, F.lead(name).over(order).alias("_next"), F.lag(name).over(order).alias("_last"))
-    onward = F.struct(name.alias("from_event"), F.col("_next").alias("to_event"))
-    start = F.struct(F.lit(None).cast("string").alias("from_event"), name.alias("to_event"))
-    moves = placed.select("client_id", F.inline(F.when(F.col("_last").isNull(), F.array(start, onward)).otherwise(F.array(onward))))
+    # Neighbours within a slice of time, then the edges of neighbouring slices: a visit that
+    # never ends, such as a probe's, is spread over as many tasks as it has slices.
+    order = Window.partitionBy(*visit, "slice").orderBy(at.asc_nulls_last(), "event_id", "event_name")
+    move = lambda a, b: F.struct(a.cast("string").alias("from_event"), b.cast("string").alias("to_event"))
+    inside = once.select("client_id", name.alias("from_event"), F.lead(name).over(order).alias("to_event")).where("to_event IS NOT NULL")
+    place = F.struct("at", "event_id", "event_name")
+    edges = once.groupBy(*visit, "slice").agg(F.min(place)["event_name"].alias("first"), F.max(place)["event_name"].alias("last"))
+    slices = Window.partitionBy(*visit).orderBy("slice")
+    edges = edges.select("client_id", "first", "last", F.lead("first").over(slices).alias("next"), F.row_number().over(slices).alias("n"))
+    onward, start = move(F.col("last"), F.col("next")), move(F.lit(None), F.col("first"))
+    between = edges.select("client_id", F.inline(F.when(F.col("n") == 1, F.array(start, onward)).otherwise(F.array(onward))))
+    moves = inside.union(between)
     per_client = moves.groupBy("client_id", "from_event", "to_event").agg(F.count(F.lit(1)).alias("n"))
     per_arm = (
         per_client.join(assignments, "client_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from armscope.config import DEFAULT, ExperimentConfig
 from armscope.functions.numeric import exact_mean
-from armscope.functions.payload import as_whole_bigint, payload_text
+from armscope.functions.payload import as_whole_bigint, payload_text_as_written
 from armscope.operators.cohort import valid_traffic
 
 
@@ -24,7 +24,7 @@ def checkout_order_ids(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> Da
     return events.filter(F.col("event_name") == cfg.purchase_event).select(
         "event_id",
         "client_id",
-        as_whole_bigint(payload_text("event_data", cfg.order_key)).alias("order_id"),
+        as_whole_bigint(payload_text_as_written("event_data", cfg.order_key)).alias("order_id"),
     )
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armscope.config import DEFAULT, ExperimentConfig
-from armscope.functions.numeric import percent, ratio, round_half_away
-from armscope.operators.orders import arm_figures, arm_order_stats
+from armscope.functions.numeric import percent, ratio
+from armscope.operators.orders import arm_order_stats
 
 
 def _by_arm(df: DataFrame) -> DataFrame:
@@ -188,21 +188,22 @@ def revenue_attribution(
     """Splits the variant-minus-control revenue-per-user gap into a conversion effect,
     ``(cr_b - cr_a) * aov_a``, and an order-value effect, ``cr_b * (aov_b - aov_a)``.
 
-    Revenue per user is rounded from the exact sums, as in the revenue metrics. The other
-    inputs are unrounded; each output is rounded on its own, so the parts may miss the total
-    by a cent. One row when both arms have metrics, else none.
+    All figures are fractions of exact sums and counts, kept as such until each output is
+    rounded once, on its own; the parts may therefore miss the total by a cent. One row when
+    both arms have metrics, else none.
     """
-    figures = arm_figures(totals, population).withColumn("reported", ratio(F.col("revenue"), F.col("base_users")))
-    side = control_variant(figures, ["cr", "aov", "rpu", "reported"], cfg)
-    cr_a, cr_b = F.col("cr_control"), F.col("cr_variant")
-    aov_a, aov_b = F.col("aov_control"), F.col("aov_variant")
-    rpu_a, rpu_b = F.col("rpu_control"), F.col("rpu_variant")
+    figures = arm_order_stats(totals).join(population, "arm").withColumn("reported", ratio(F.col("revenue"), F.col("base_users")))
+    side = control_variant(figures, ["revenue", "base_users", "total_orders", "valued_orders", "reported"], cfg)
+    count = lambda name: tuple(F.col(f"{name}_{arm}").cast("decimal(12,0)") for arm in ("control", "variant"))
+    (users_a, users_b), (orders_a, orders_b), (valued_a, valued_b) = map(count, ("base_users", "total_orders", "valued_orders"))
+    revenue_a, revenue_b = F.col("revenue_control"), F.col("revenue_variant")
+    rounded = lambda top, below: F.round(top / F.nullif(below, F.lit(0)), 2).cast("double")
     return side.filter((F.col("_has_control") == 1) & (F.col("_has_variant") == 1)).select(
         F.lit(cfg.control_arm).alias("arm_a"),
         F.lit(cfg.variant_arm).alias("arm_b"),
         F.col("reported_control").alias("rpu_a"),
         F.col("reported_variant").alias("rpu_b"),
-        round_half_away(rpu_b - rpu_a).alias("total_rpu_delta"),
-        round_half_away((cr_b - cr_a) * aov_a).alias("conversion_rate_impact"),
-        round_half_away(cr_b * (aov_b - aov_a)).alias("aov_impact"),
+        rounded(revenue_b * users_a - revenue_a * users_b, users_a * users_b).alias("total_rpu_delta"),
+        rounded((orders_b * users_a - orders_a * users_b) * revenue_a, users_a * users_b * valued_a).alias("conversion_rate_impact"),
+        rounded((revenue_b * valued_a - revenue_a * valued_b) * orders_b, users_b * valued_a * valued_b).alias("aov_impact"),
     )

@@ -8,9 +8,9 @@ so a run that stopped part way never passes for a complete report.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,8 +41,9 @@ REPORT_SCHEMAS = {
 }
 
 # Quotes inside values are doubled (RFC 4180), so JSON-like text survives; blanks around
-# values are kept, because an arm such as 'b ' differs from 'b'. A NULL has a mark of its own,
-# which tells it from empty text, and a quoted value may hold line breaks.
+# values are kept, because an arm such as 'b ' differs from 'b'. A NULL is written as \N, and
+# text that begins with a backslash gets a second one, so that no text passes for a NULL. A
+# quoted value may hold line breaks.
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -56,6 +57,19 @@ _CSV_OPTIONS = {
 }
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    texts = {f.name: change(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(texts) if texts else df
+
+
+def _marked(text: Column) -> Column:
+    return F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.when(text.startswith("\\\\"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 class ReportMissingError(FileNotFoundError):
     """A saved report is absent or was never completely written."""
 
@@ -69,7 +83,7 @@ def write_report(df: DataFrame, path: str) -> int:
     are written (a Spark observation), so no second pass is needed.
     """
     written = Observation("report_rows")
-    df.observe(written, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode(
+    _texts(df, _marked).observe(written, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode(
         "overwrite"
     ).options(**_CSV_OPTIONS).csv(path)
     return int(written.get["rows"])
@@ -130,10 +144,11 @@ def read_report(
     """
     path = locate_report(spark, report_dir, name)
     declared = schema or REPORT_SCHEMAS[name]
-    return (
+    rows = (
         spark.read.schema(declared)
         .options(**_CSV_OPTIONS)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _texts(rows, _unmarked)

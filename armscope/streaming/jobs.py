@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armscope.config import DEFAULT, ExperimentConfig
-from armscope.functions.payload import as_whole_bigint, payload_text
+from armscope.functions.payload import as_whole_bigint, payload_text, payload_text_as_written
 from armscope.operators import orders, reports
 from armscope.session import work_dir
 from armscope.sources.merged import MergedTable
@@ -203,7 +203,7 @@ def client_order_state(events: DataFrame, cfg: ExperimentConfig = DEFAULT) -> Da
     """
     reported = F.when(
         _valid(cfg) & (F.col("event_name") == cfg.purchase_event),
-        as_whole_bigint(payload_text("event_data", cfg.order_key)),
+        as_whole_bigint(payload_text_as_written("event_data", cfg.order_key)),
     )
     keys = F.when(
         reported.isNotNull(), F.array(F.lit(None).cast("bigint"), reported)

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from armscope.functions.numeric import percent
-from armscope.operators import reports
+from armscope.operators import orders, reports
 
 FIGURES = {"a": (2497, 66, 67, Decimal(131429)), "b": (2736, 49, 51, Decimal(97357))}
 
@@ -59,3 +59,18 @@ def test_buyers_in_place_of_orders_would_not_reproduce_the_split(spark):
     totals = spark.createDataFrame(rows, "arm string, order_id bigint, order_total decimal(28,2)")
     row = reports.revenue_attribution(totals, _population(spark)).first()
     assert row.conversion_rate_impact != -16.07
+
+
+def test_halves_are_rounded_once_from_exact_figures(spark):
+    # 200 users an arm; revenue per user 100.00 and 100.335, average order 200.00 and 200.67.
+    totals = [("a", i, Decimal("200.00")) for i in range(100)] + [("b", i, Decimal("200.67")) for i in range(100)]
+    totals = spark.createDataFrame(totals, "arm string, order_id bigint, order_total decimal(28,2)")
+    users = spark.createDataFrame([("a", 200), ("b", 200)], "arm string, base_users bigint")
+    assert tuple(reports.revenue_attribution(totals, users).first()) == ("a", "b", 100.0, 100.34, 0.34, 0.0, 0.34)
+
+
+def test_large_order_ids_are_read_exactly(spark):
+    ids = ["9007199254740993.0", "9223372036854775807", '"9007199254740993"']
+    rows = [(i, "c", "checkout_completed", f'{{"order_id":{text}}}') for i, text in enumerate(ids)]
+    events = spark.createDataFrame(rows, "event_id long, client_id string, event_name string, event_data string")
+    assert [r.order_id for r in orders.checkout_order_ids(events).orderBy("event_id").collect()] == [2**53 + 1, 2**63 - 1, 2**53 + 1]

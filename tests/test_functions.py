@@ -48,6 +48,12 @@ PAYLOADS = [
     '  {"experiment_var":"a"}  ',
     "[1, 2]",
     "",
+    "{'experiment_var':'a'}",
+    '{"experiment_var":"a"},{"x":1}',
+    '{"experiment_var":"a"}}',
+    '{"experiment_var":"a","experiment_var":"b"}',
+    '{"order_id":4000000123.0,"lines":[{"order_id":7}]}',
+    '{"lines":[{"order_id":7}]}',
 ]
 
 

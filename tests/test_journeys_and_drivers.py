@@ -5,14 +5,18 @@ from __future__ import annotations
 
 import math
 import tempfile
+from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from armscope.functions.stats import student_t_bound, student_t_within
 from armscope.operators import cohort, drivers, journeys, orders, reports, shaping, significance
+from armscope.plans import catalog
 from armscope.sources import reports as saved
 from armscope.sources.schemas import LINEAR_FUNNEL
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_dir
 from tests.test_edge_cases import LOG, _events, _lines
 
 
@@ -44,6 +48,26 @@ def test_session_flow(cohort_of):
         assert sum(n for (x, _, end), (n, _) in found.items() if x == arm and end is None) == visits
 
 
+def test_long_visits_flow_as_if_sorted_whole(spark):
+    events = catalog.events_of(spark, data_dir("odd"))
+    # One made-up visit holds all events of a third of the clients, over the whole span.
+    one = F.pmod(F.hash("client_id"), F.lit(3)) == 0
+    events = events.withColumn("session_id", F.when(one, "endless").otherwise(F.col("session_id")))
+    events = events.withColumn("client_id", F.when(one, "prober").otherwise(F.col("client_id")))
+    assignments = cohort.assign_arms(events)
+    arms, visits = dict(assignments.collect()), defaultdict(dict)
+    for e in cohort.valid_traffic(events).where("session_id IS NOT NULL").collect():
+        seen, at = visits[e.client_id, e.session_id], e.ingestion_timestamp or datetime.max
+        seen[e.event_id, e.event_name] = min(at, seen.get((e.event_id, e.event_name), at))
+    moves = Counter()
+    for (client, _), seen in visits.items():
+        if client in arms:
+            names = [None, *(name for _, _, name in sorted((at, i, name) for (i, name), at in seen.items())), None]
+            moves.update((arms[client], a, b) for a, b in zip(names, names[1:]))
+    assert "prober" in arms
+    assert {(r.arm, r.from_event, r.to_event): r.transitions for r in journeys.session_flow(events, assignments).collect()} == moves
+
+
 def test_product_sales(spark, cohort_of):
     events, assignments, features = cohort_of
     reported = orders.extract_orders(events, assignments)
@@ -100,7 +124,7 @@ def test_chart_points_are_labelled_and_placed(spark, cohort_of):
 
 def test_saved_reports_keep_any_text(spark):
     # Arm names made up for the test.
-    arms = [None, "", " ", "b ", 'say "hi", b', "two\nlines", "back\\slash", "end\\"]
+    arms = [None, "", " ", "b ", 'say "hi", b', "two\nlines", "back\\slash", "end\\", "\\N", "\\\\N", "\\"]
     rows = [(arm, i, 0, 0, None, 0, 0.0, 0, 0, 0.0) for i, arm in enumerate(arms)]
     out = tempfile.mkdtemp(prefix="armscope-text-")
     saved.write_report(spark.createDataFrame(rows, LINEAR_FUNNEL), f"{out}/1_linear_funnel")
