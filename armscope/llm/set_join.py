@@ -32,7 +32,6 @@ MIN_PCT = 90
 # order in which elements are offered, never the result.
 COUNTER_BITS = 22
 COUNTERS_PER_SLICE = 4096
-LARGEST_SMALL_SET = 18  # above it, two linked sets can differ by more than one element
 
 
 def gram_set(words: np.ndarray, size: int = NGRAM) -> np.ndarray:
@@ -73,6 +72,12 @@ def element_frequencies(docs: DataFrame, ngram: int) -> np.ndarray:
     return out
 
 
+def largest_small_set(min_pct: int) -> int:
+    """The largest size at which two linked sets differ by one element at most: with two
+    differences, their union must have 200 / (100 - min_pct) elements or more."""
+    return -(-200 // max(1, 100 - min_pct)) - 2
+
+
 def size_boundary(frequencies: np.ndarray, min_pct: int) -> int:
     """The largest set size for which enumerating subsets costs less than reading lists.
 
@@ -81,7 +86,7 @@ def size_boundary(frequencies: np.ndarray, min_pct: int) -> int:
     """
     counts = frequencies.astype(np.float64)
     mean_list = (counts**2).sum() / max(1.0, counts.sum())
-    cheap = [n for n in range(1, LARGEST_SMALL_SET + 1) if n + 1 <= _offered(n, min_pct) * mean_list]
+    cheap = [n for n in range(1, largest_small_set(min_pct) + 1) if n + 1 <= _offered(n, min_pct) * mean_list]
     return max(cheap, default=0)
 
 
@@ -147,10 +152,10 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
     document: doc_id, n_shingles (size of its set) and component_id, the smallest doc_id
     reachable over links with 100 * intersection >= min_pct * union. A text of fewer words
     than an n-gram is one element; a text without words links with nothing.
-    ``min_pct`` must be 90 or more.
+    ``min_pct`` must be 80 or more.
     """
-    if not 90 <= min_pct <= 100:
-        raise ValueError("min_pct must lie between 90 and 100")
+    if not 80 <= min_pct <= 100:
+        raise ValueError("min_pct must lie between 80 and 100")
     docs = docs.select("doc_id", "text")
     context = docs.sparkSession.sparkContext
 
@@ -217,7 +222,7 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
     )
 
 
-def drop_near_copies(docs: DataFrame, min_pct: int = MIN_PCT) -> DataFrame:
+def drop_near_copies(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest doc_id."""
-    kept = link_components(docs, min_pct=min_pct).where("doc_id = component_id").select("doc_id")
+    kept = link_components(docs, ngram, min_pct).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")

@@ -12,14 +12,14 @@ from armscope.llm.hashing import hash_words
 from armscope.llm.set_join import drop_near_copies, link_components
 
 
-def grams(text):
+def grams(text, n=3):
     lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     w = re.findall(r"[^\x20\x09-\x0D]+", lower)
-    return {tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
+    return {tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
 
 
-def expected(docs, min_pct=90):
-    sets = {i: grams(t) for i, t in docs}
+def expected(docs, min_pct=90, ngram=3):
+    sets = {i: grams(t, ngram) for i, t in docs}
     root = {i: i for i in sets}
 
     def find(i):
@@ -63,6 +63,15 @@ def test_equals_all_pairs(spark, monkeypatch, boundary):
     assert rows == expected(docs)
 
 
+@pytest.mark.parametrize("boundary", [None, 8])
+def test_lower_threshold_on_longer_shingles(spark, monkeypatch, boundary):
+    if boundary is not None:
+        monkeypatch.setattr(set_join, "size_boundary", lambda *_: boundary)
+    docs = made_docs()
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in link_components(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80).collect()}
+    assert rows == expected(docs, 80, 5) and rows != expected(docs, 90, 5)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = [(5, "x y z w"), (2, "X y z w"), (9, None), (8, None), (7, "other words here")]
     table = spark.createDataFrame(docs, "doc_id long, text string")
