@@ -21,8 +21,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group linked by shared word n-grams."""
-    return set_join.drop_near_copies(docs)
+    """Keeps the first document of each group linked by four fifths of their 5-word shingles."""
+    return set_join.drop_near_copies(docs, ngram=5, min_pct=80)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
