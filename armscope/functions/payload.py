@@ -52,10 +52,16 @@ def payload_text_as_written(payload: Column | str, key: str, values: Column | No
     """
     col = _col(payload)
     parsed = payload_text(col, key) if values is None else values[key]
-    pattern = r'"' + re.escape(key) + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]'
-    tokens = F.regexp_extract_all(col, F.lit(pattern))
-    same = lambda value: F.get(F.filter(tokens, lambda token: token.try_cast("double") == value.try_cast("double")), F.lit(0))
-    return _once(parsed, lambda value: F.coalesce(F.when(value.rlike(_DECIMAL_NUMBER), same(value)), value))
+    behind = r'"' + re.escape(key) + r'"\s*:\s*'
+    numbers = F.regexp_extract_all(col, F.lit(behind + r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]"))
+    strings = F.regexp_extract_all(col, F.lit(behind + r'"([^"\\]*)"'))
+
+    def written(value: Column) -> Column:
+        same = F.filter(numbers, lambda number: number.try_cast("double") == value.try_cast("double"))
+        is_number = value.rlike(_DECIMAL_NUMBER) & ~F.array_contains(strings, value)
+        return F.coalesce(F.when(is_number, F.get(same, F.lit(0))), value)
+
+    return _once(parsed, written)
 
 
 def as_whole_bigint(text: Column) -> Column:
