@@ -1,10 +1,10 @@
 """Passages that repeat across documents.
 
-A text is cut into pieces at sentence and line ends: a piece ends with the first sentence of
-eight or more words, so where pieces begin depends only on the words just before, and a
-passage is cut alike wherever it was pasted. MinHash bands, tuned for recall, bring similar
-pieces together; their exact Jaccard similarity decides, and connected components of alike
-pieces keep one occurrence. Runs of repeated pieces that are long enough are reported.
+Two kinds of units are compared. Paragraphs (lines of a text) find near copies: MinHash bands,
+tuned for recall, bring similar ones together and their exact Jaccard similarity decides.
+Windows of thirty words that begin at words chosen by content find exact copies wherever they
+were pasted, also inside a paragraph or across several. Connected components of alike units
+keep one occurrence; the others are joined where they overlap and reported.
 """
 
 from __future__ import annotations
@@ -22,140 +22,186 @@ from armscope.llm.hashing import hash_words, mixed, portions
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 MIN_RECALL = 0.99
-SENTENCE_WORDS = 8
-MIN_PASSAGE_WORDS = 25
-_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+PARAGRAPH_WORDS = 25
+# Every exact copy of WINDOW_WORDS + ANCHOR_REACH - 1 words holds a window that starts alike in
+# both places.
+WINDOW_WORDS = 30
+ANCHOR_REACH = 20
 
 
-def tune_bands(similarity: float, recall: float, most_rows: int = 4) -> tuple[int, int]:
+def tune_bands(similarity: float, recall: float, unlike: float = 0.2, chance: float = 0.2) -> tuple[int, int]:
     """(bands, rows a band) that find pairs of this similarity with the wanted probability.
 
-    Every band is a row to shuffle, so the fewest bands win, and among equals the longest,
-    which bring fewer unlike pieces together.
+    Every band is a row to shuffle, so the fewest bands win whose keys bring pairs of
+    similarity ``unlike`` together with no more than ``chance``.
+    """
+    rows = 0
+    while True:
+        rows += 1
+        bands = int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
+        if 1 - (1 - unlike**rows) ** bands <= chance:
+            return bands, rows
+
+
+def _sliding(combine, values: np.ndarray, size: int) -> np.ndarray:
+    """``combine`` (minimum or maximum) over every run of ``size`` values."""
+    span = 1
+    while span * 2 <= size:
+        values = combine(values[:-span], values[span:])
+        span *= 2
+    rest = size - span
+    return combine(values[: len(values) - rest], values[rest:]) if rest else values
+
+
+def units(texts) -> dict[str, np.ndarray]:
+    """Paragraphs of 25 or more words, then windows, of some texts, as arrays.
+
+    ``text`` is the text's index, ``start`` and ``end`` are bytes of it, ``word`` and
+    ``end_word`` count its words, and ``content`` is a hash of the unit's words. ``shingles``
+    holds the shingle hashes of the paragraphs, one after another from ``begins`` on.
     """
-    choices = [(int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows))), -rows) for rows in range(1, most_rows + 1)]
-    bands, rows = min(choices)
-    return bands, -rows
-
-
-def pieces(texts) -> dict[str, np.ndarray]:
-    """Pieces of some texts, as arrays: ``text`` (index), ``piece`` (number within the text),
-    ``start`` and ``end`` (bytes of the text), ``words``, ``first`` (index of the first word),
-    and the ``shingles`` of all words with their pieces' ends cut off (a constant)."""
-    encoded = [(t or "").encode("utf-8", "replace") for t in texts]
-    data = np.frombuffer(b"\n".join(encoded), dtype=np.uint8)
     hashes, starts, ends, bounds = hash_words(texts)
-    empty = np.empty(0, np.int64)
-    if not len(hashes):
-        return dict.fromkeys(("text", "piece", "start", "end", "words", "first"), empty) | {"shingles": np.empty(0, np.uint64)}
-    breaks = np.flatnonzero(data == 10)
-    closes = np.isin(data[ends - 1], [ord(c) for c in ".!?"])
-    closes[:-1] |= np.searchsorted(breaks, starts[1:]) > np.searchsorted(breaks, ends[:-1])
-    text_ends = bounds[1:][np.diff(bounds) > 0] - 1
-    closes[text_ends] = True
-    sentence_ends = np.flatnonzero(closes)
-    long = np.diff(sentence_ends, prepend=-1) >= SENTENCE_WORDS
-    last = np.unique(np.concatenate((sentence_ends[long], text_ends)))
-    first = np.concatenate(([0], last[:-1] + 1))
-    size = min(SHINGLE_WORDS, len(hashes))
-    total = np.zeros(len(hashes), np.uint64)
-    for k in range(size):
-        total[: len(hashes) - k] = total[: len(hashes) - k] * np.uint64(0xD6E8FEB86659FD93) + hashes[k:]
+    n = len(hashes)
+    padded = np.concatenate((hashes, np.zeros(SHINGLE_WORDS - 1, np.uint64)))
+    total = np.zeros(n, np.uint64)
+    for k in range(SHINGLE_WORDS):
+        total = total * np.uint64(0xD6E8FEB86659FD93) + padded[k : k + n]
     total = mixed(total)
-    for k in range(SHINGLE_WORDS - 1):  # shingles that would reach into the next piece
-        total[np.maximum(last - k, first)] = _NONE
-    text = np.searchsorted(bounds, first, side="right") - 1
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(total + np.uint64(9)), dtype=np.uint64)))
+
+    encoded = [(t or "").encode("utf-8", "replace") for t in texts]
     offsets = np.cumsum([0, *(len(e) + 1 for e in encoded)])
+    breaks = np.flatnonzero(np.frombuffer(b"\n".join(encoded), dtype=np.uint8) == 10)
+    first = np.flatnonzero(np.diff(np.searchsorted(breaks, starts), prepend=-1))
+    last = np.append(first[1:], n)[: len(first)]
+    long = last - first >= PARAGRAPH_WORDS
+    first, last = first[long], last[long]
+    sizes = last - first - SHINGLE_WORDS + 1
+    begins = np.cumsum(sizes) - sizes
+    shingles = total[np.repeat(first - begins, sizes) + np.arange(sizes.sum())]
+
+    # A window starts at each shingle that is the smallest of some ANCHOR_REACH neighbours.
+    text_end = np.repeat(bounds[1:], np.diff(bounds))
+    anchors = np.empty(0, np.int64)
+    if n >= WINDOW_WORDS:
+        smallest = _sliding(np.minimum, total, ANCHOR_REACH)
+        place = np.arange(n)
+        smallest[place[: len(smallest)] + ANCHOR_REACH + SHINGLE_WORDS - 1 > text_end[: len(smallest)]] = 0
+        edge = np.zeros(ANCHOR_REACH - 1, np.uint64)
+        chosen = _sliding(np.maximum, np.concatenate((edge, smallest, edge)), ANCHOR_REACH) == total
+        anchors = np.flatnonzero(chosen & (place + WINDOW_WORDS <= text_end))
+    first, last = np.concatenate((first, anchors)), np.concatenate((last, anchors + WINDOW_WORDS))
+    text = np.searchsorted(bounds, first, side="right") - 1
+    content = mixed(sums[last - SHINGLE_WORDS + 1] - sums[first] + (last - first).astype(np.uint64))
     return {
-        "text": text, "piece": np.arange(len(first)) - np.searchsorted(text, text), "start": starts[first] - offsets[text],
-        "end": ends[last] - offsets[text], "words": last - first + 1, "first": first, "shingles": total,
+        "text": text, "start": starts[first] - offsets[text], "end": ends[last - 1] - offsets[text], "word": first - bounds[text],
+        "end_word": last - bounds[text], "content": content.view(np.int64), "shingles": shingles, "begins": begins,
     }
 
 
-def _signed(batch: pd.DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """Pieces of eight or more words, the mask that chose them, and a hash of each one's content."""
-    found = pieces(batch["text"])
-    if not len(found["first"]):
-        return found, np.zeros(0, bool), np.empty(0, np.int64)
-    shingles = found["shingles"]
-    content = np.add.reduceat(np.where(shingles == _NONE, np.uint64(0), mixed(shingles + np.uint64(9))), found["first"])
-    return found, found["words"] >= SENTENCE_WORDS, mixed(content + found["words"].astype(np.uint64)).view(np.int64)
-
+def _alike_groups(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(node, component) of the contents that are linked by similarity.
 
-def repeated_passages(
-    docs: DataFrame, similarity: float = MIN_SIMILARITY, recall: float = MIN_RECALL, min_words: int = MIN_PASSAGE_WORDS
-) -> DataFrame:
+    ``members`` (key, content) says which contents met. In each round some members of every key
+    are compared with all its others that are still in other components, then leave the key.
+    Their number grows fourfold a round, so keys with many unlike members take few rounds,
+    and large groups of copies are done after the first.
+    """
+    side = lambda c: sets.select(F.col("content").alias(c), F.col("shingles").alias(f"of_{c}"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    alike = common >= similarity * (F.size("of_a") + F.size("of_b") - common)
+    members = members.withColumn("group", F.col("content"))
+    links, groups, slots = None, None, 1
+    while groups is None or not members.isEmpty():
+        slot = F.pmod(F.xxhash64("content"), F.lit(slots)).alias("slot")
+        chosen = members.groupBy("key", slot).agg(F.min(F.struct("content", "group")).alias("one")).select("key", "one")
+        chosen = stored(chosen, "chosen")
+        met = join_spread(members, chosen, "key").where("group != one.group")
+        pairs = met.select(F.least("content", "one.content").alias("a"), F.greatest("content", "one.content").alias("b")).distinct()
+        found = pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b")
+        links = stored(found if links is None else links.union(found), "alike")
+        groups = connected_components(links)
+        rest = members.join(chosen.select("key", F.col("one.content").alias("content")), ["key", "content"], "left_anti")
+        rest = rest.drop("group").join(groups.withColumnRenamed("node", "content"), "content", "left")
+        rest = stored(rest.select("key", "content", F.coalesce("component", "content").alias("group")), "rest")
+        apart = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
+        members = stored(rest.join(apart, "key"), "members")
+        slots *= 4
+    return groups
+
+
+def repeated_passages(docs: DataFrame, similarity: float = MIN_SIMILARITY, recall: float = MIN_RECALL) -> DataFrame:
     """Passages that also occur, exactly or nearly, at an earlier place, and can be removed.
 
-    ``docs`` has doc_id (a unique integer) and text. Returns one row per passage: doc_id,
-    start_byte and end_byte (of the text in UTF-8, end exclusive), n_words, and kept_doc_id, the
-    document that keeps the passage's first piece. Documents without such passages have no row.
+    ``docs`` has doc_id (a unique integer) and text; other columns are ignored. Returns one row
+    per passage: doc_id, start_byte and end_byte (of the text in UTF-8, end exclusive), n_words,
+    and kept_doc_id, the first document that keeps some of it. Documents without such passages,
+    with a null text among them, have no row, and an empty table gives none.
+
+    Exact copies of 49 or more words are always found, though up to 19 words at either end may
+    be left out. Paragraphs of 25 or more words are found as near copies from ``similarity`` on
+    (Jaccard, 5-word shingles) with a probability of at least ``recall``.
     """
     docs = docs.select("doc_id", "text")
     bands, rows = tune_bands(similarity, recall)
+    salts = np.random.default_rng(5).integers(1, 1 << 63, size=(bands, rows), dtype=np.uint64) | np.uint64(1)
 
     def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
-            found, chosen, content = _signed(batch)
-            if not chosen.any():
-                continue
-            keys = []
-            for band in range(bands):
-                key = np.full(len(content), band, np.uint64)
-                for row in range(rows):
-                    salted = np.where(found["shingles"] == _NONE, _NONE, mixed(found["shingles"] ^ np.uint64(1 + band * rows + row)))
-                    key = mixed(key * np.uint64(31) + np.minimum.reduceat(salted, found["first"]))
-                keys.append(key[chosen].view(np.int64))
-            ids = batch["doc_id"].to_numpy()[found["text"][chosen]]
-            yield pd.DataFrame({"key": np.concatenate(keys), "content": np.tile(content[chosen], bands), "doc_id": np.tile(ids, bands)})
+            found = units(batch["text"])
+            content, ids, n = found["content"], batch["doc_id"].to_numpy()[found["text"]], len(found["begins"])
+            keys = [content[n:]]  # windows meet only their equals
+            for band in range(bands if n else 0):
+                key = np.full(n, band, np.uint64)
+                for salt in salts[band]:
+                    key = mixed(key * np.uint64(31) + np.minimum.reduceat(found["shingles"] * salt, found["begins"]))
+                keys.append(key.view(np.int64))
+            again = lambda x: np.concatenate((x[n:], np.tile(x[:n], bands)))
+            yield pd.DataFrame({"key": np.concatenate(keys), "content": again(content), "doc_id": again(ids)})
 
     offers = docs.mapInPandas(offer, "key long, content long, doc_id long")
     keys = offers.groupBy("key").agg(F.min("content").alias("first"), F.max("content").alias("last"), F.count("*").alias("n")).where("n > 1")
     keys = stored(keys, "keys")
     exact = keys.where("first = last").select(F.col("first").alias("content")).distinct()
 
-    # Unlike contents under one key: each is compared with the key's first.
-    candidates = offers.join(keys.where("first != last").select("key", "first"), "key")
-    candidates = stored(candidates.groupBy("content", "first").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "candidates")
-    wanted = candidates.groupBy("content").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
+    # Unlike contents under one key.
+    members = offers.join(keys.where("first != last").select("key"), "key").groupBy("key", "content")
+    members = stored(members.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "met")
+    wanted = members.groupBy("content").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
-            found, chosen, content = _signed(batch)
-            sets = np.split(found["shingles"], found["first"][1:]) if len(chosen) else []
-            sets = [np.unique(s[s != _NONE]).view(np.int64) for s, c in zip(sets, chosen) if c]
-            yield pd.DataFrame({"content": content[chosen], "shingles": sets})
-
-    needed = candidates.select("content").distinct()
-    sets = docs.join(wanted, "doc_id").select("doc_id", "text").mapInPandas(shingled, "content long, shingles array<long>")
-    sets = stored(sets.join(needed, "content").dropDuplicates(["content"]), "shingles")
-    side = lambda c: sets.select(F.col("content").alias(c), F.col("shingles").alias(f"of_{c}"))
-    pairs = candidates.where("content != first").select(F.col("first").alias("a"), F.col("content").alias("b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    alike = common >= similarity * (F.size("of_a") + F.size("of_b") - common)
-    links = pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b")
-    groups = stored(connected_components(links), "groups").withColumnsRenamed({"node": "content", "component": "group"})
-    often = candidates.groupBy("content").agg(F.max("n").alias("n")).where("n > 1").select("content")
+            found = units(batch["text"])
+            n = len(found["begins"])
+            sets = [np.unique(s).view(np.int64) for s in np.split(found["shingles"], found["begins"][1:])] if n else []
+            yield pd.DataFrame({"content": found["content"][:n], "shingles": sets})
+
+    sets = docs.join(wanted, "doc_id").mapInPandas(shingled, "content long, shingles array<long>")
+    sets = stored(sets.join(members.select("content").distinct(), "content").dropDuplicates(["content"]), "shingles")
+    groups = _alike_groups(members.select("key", "content"), sets, similarity).withColumnsRenamed({"node": "content", "component": "group"})
+    often = members.where("n > 1").select("content")
     groups = exact.union(often).distinct().join(groups, "content", "full").withColumn("group", F.coalesce("group", "content"))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
-            found, chosen, content = _signed(batch)
-            columns = {c: found[c][chosen] for c in ("piece", "start", "end", "words")}
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[found["text"][chosen]], "content": content[chosen], **columns})
+            found = units(batch["text"])
+            columns = {c: found[c] for c in ("content", "start", "end", "word", "end_word")}
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[found["text"]], **columns})
 
-    placed = docs.mapInPandas(place, "doc_id long, content long, piece int, start int, end int, words int")
+    placed = docs.mapInPandas(place, "doc_id long, content long, start int, end int, word int, end_word int")
     placed = stored(join_spread(placed, groups, "content").drop("content"), "placed")
-    kept = placed.groupBy("group").agg(F.min(F.struct("doc_id", "piece")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    copies = join_spread(placed, kept, "group").where("doc_id != kept.doc_id or piece != kept.piece")
-    # Neighbouring pieces form one passage. A document's pieces are bounded by its text.
-    in_text = Window.partitionBy("doc_id").orderBy("piece")
-    runs = copies.withColumn("run", F.col("piece") - F.row_number().over(in_text)).groupBy("doc_id", "run")
-    passages = runs.agg(
-        F.min("start").alias("start_byte"), F.max("end").alias("end_byte"), F.sum("words").alias("n_words"),
-        F.min(F.struct("piece", "kept.doc_id"))["doc_id"].alias("kept_doc_id"),
-    )
-    return passages.where(F.col("n_words") >= min_words).drop("run")
+    kept = placed.groupBy("group").agg(F.min(F.struct("doc_id", "word", "end_word")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = join_spread(placed, kept, "group").where("doc_id != kept.doc_id or word >= kept.end_word")
+    # Units that overlap or touch form one passage. A document's units are bounded by its text.
+    in_text = Window.partitionBy("doc_id").orderBy("word", "end_word")
+    reached = F.max("end_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    opens = copies.withColumn("opens", F.when(F.col("word") <= reached, 0).otherwise(1))
+    runs = opens.withColumn("run", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "run")
+    return runs.agg(
+        F.min("start").alias("start_byte"), F.max("end").alias("end_byte"),
+        (F.max("end_word") - F.min("word")).cast("long").alias("n_words"),
+        F.min("kept.doc_id").alias("kept_doc_id"),
+    ).drop("run")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

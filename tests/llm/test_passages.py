@@ -2,54 +2,89 @@
 
 import random
 
-from armscope.llm.passages import pieces, remove_passages, repeated_passages, tune_bands
+from armscope.llm.passages import remove_passages, repeated_passages, tune_bands, units
 
 
-def prose(rng, n_words):
+def prose(rng, n_words, ends=True):
     words = []
     while len(words) < n_words:
         n = rng.choice([1, 3, 7, 9, 12, 18])
-        words += [rng.choice("bcdfgl") + rng.choice("aeiou") + str(rng.randint(0, 999)) for _ in range(n - 1)] + ["end" + str(rng.randint(0, 999)) + "."]
+        words += [rng.choice("bcdfgl") + rng.choice("aeiou") + str(rng.randint(0, 999)) for _ in range(n)]
+        words[-1] += "." if ends else ""
     return words[:n_words]
 
 
-def test_pasted_passages(spark):
+def test_exact_passages_anywhere(spark):
+    """Fifty words are found wherever they are pasted, with or without sentence ends."""
     rng = random.Random(8)
-    passage = prose(rng, 70)
-    edited = list(passage)
-    edited[35] = "changed"
+    passages = [prose(rng, 50, ends=k % 2 == 0) for k in range(10)]
     docs = []
-    for i in range(40):
-        words = prose(rng, rng.randint(60, 300))
+    for i in range(60):
+        words = prose(rng, rng.randint(60, 300), ends=i % 3 > 0)
         at = rng.randint(0, len(words))
-        if i % 4 == 0:
-            words[at:at] = edited if i == 8 else passage
+        if i % 2 == 0:
+            words[at:at] = passages[i // 2 % 10]
         docs.append((i, " ".join(words[:at]) + rng.choice([" ", "\n"]) + " ".join(words[at:]), "k"))
-    docs += [(50, None, "k"), (51, "", "k"), (52, "short.", "k"), (53, "é " * 30 + "end.", "k"), (54, "é " * 30 + "end.", "k")]
+    docs += [(70, None, "k"), (71, "", "k"), (72, "short.", "k"), (73, "é " * 30 + "end.", "k"), (74, "é " * 30 + "end.", "k")]
     table = spark.createDataFrame(docs, "doc_id long, text string, n_words string")
     rows = repeated_passages(table).collect()
-    assert {r.doc_id for r in rows} == {*range(4, 40, 4), 54}
-    assert all(r.kept_doc_id < r.doc_id for r in rows)
+    assert {r.doc_id for r in rows} == {*range(20, 60, 2), 74}
     text = dict((d[0], d[1]) for d in docs)
     for r in rows:
-        if r.doc_id < 50 and r.doc_id != 8:
-            found = text[r.doc_id].encode()[r.start_byte : r.end_byte].decode().split()
-            assert " ".join(found) in " ".join(passage) and len(found) == r.n_words >= 25
+        found = text[r.doc_id].encode()[r.start_byte : r.end_byte].decode().split()
+        assert len(found) == r.n_words >= 30
+        if r.doc_id < 70:
+            assert r.kept_doc_id == r.doc_id % 20 and " ".join(found) in " ".join(passages[r.doc_id // 2 % 10])
     cleaned = {r.doc_id: r.text for r in remove_passages(table, repeated_passages(table)).collect()}
-    assert len(cleaned) == len(docs) and cleaned[50] is None and cleaned[0] == text[0] and cleaned[54] == ""
+    assert len(cleaned) == len(docs) and cleaned[70] is None and cleaned[0] == text[0] and cleaned[74] == ""
     assert repeated_passages(table.limit(0)).count() == 0
 
 
+def test_near_copies_of_paragraphs_match_a_direct_search(spark):
+    """Edited paragraphs, compared with all pairs; each family also shares its first words."""
+    rng = random.Random(3)
+    docs, paragraphs = [], {}
+    for family in range(30):
+        base = prose(rng, 80)
+        for variant in range(6):
+            words = list(base)
+            for _ in range(rng.choice([1, 2, 4, 9]) if variant else 0):
+                words[rng.randrange(12, 80)] = f"edit{rng.randint(0, 10**6)}"
+            paragraphs[len(docs)] = {tuple(words[i : i + 5]) for i in range(76)}
+            docs.append((len(docs), " ".join(prose(rng, 40)) + "\n" + " ".join(words) + "\n" + " ".join(prose(rng, 10))))
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    wanted = {b for b in paragraphs if any(alike(paragraphs[a], paragraphs[b]) for a in range(b // 6 * 6, b))}
+    found = {r.doc_id for r in repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert len(wanted) > 30 and len(found & wanted) >= 0.95 * len(wanted)
+
+
+def test_one_changed_word_in_a_paragraph(spark):
+    rng = random.Random(4)
+    words = prose(rng, 60)
+    edited = words[:29] + ["changed"] + words[30:]
+    rows = repeated_passages(spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.n_words, r.kept_doc_id) for r in rows] == [(2, 60, 1)]
+
+
+def test_very_long_and_repetitive_texts(spark):
+    rng = random.Random(6)
+    long = " ".join(prose(rng, 200_000, ends=False))
+    table = spark.createDataFrame([(1, long), (2, "x " + long), (3, "same " * 5000)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in repeated_passages(table).collect()}
+    assert rows.keys() == {2, 3} and rows[2].n_words > 199_900
+    assert rows[3].kept_doc_id == 3 and rows[3].start_byte > 0
+
+
 def test_bands_reach_the_recall():
     for similarity in (0.5, 0.8, 0.9):
         bands, rows = tune_bands(similarity, 0.99)
         assert 1 - (1 - similarity**rows) ** bands >= 0.99
 
 
-def test_pieces_do_not_depend_on_what_precedes():
+def test_units_do_not_depend_on_neighbouring_texts():
     rng = random.Random(1)
-    passage = " ".join(prose(rng, 80))
-    cut = lambda text: {text.encode()[a:b] for a, b, n in zip(*(pieces([text])[c] for c in ("start", "end", "words"))) if n >= 8}
-    alone = cut(passage)
-    pasted = cut("Some words before it, without an end " + passage + " and after.")
-    assert len(alone & pasted) >= len(alone) - 2
+    texts = [" ".join(prose(rng, n)) for n in (80, 10, 200, 29, 31)]
+    together = units(texts)
+    for i, text in enumerate(texts):
+        alone = units([text])
+        assert list(together["content"][together["text"] == i]) == list(alone["content"])
