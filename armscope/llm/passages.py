@@ -103,31 +103,30 @@ def _alike_groups(members: DataFrame, sets: DataFrame, similarity: float) -> Dat
     """(node, component) of the contents that are linked by similarity.
 
     ``members`` (key, content) says which contents met. In each round some members of every key
-    are compared with all its others that are still in other components, then leave the key.
-    Their number grows fourfold a round, so keys with many unlike members take few rounds,
-    and large groups of copies are done after the first.
+    are compared with all its others, then leave the key. Whoever is alike takes over the
+    group of the member it was compared with, and members of one group aren't compared again, so
+    large groups of copies are done after the first round. The number compared grows fourfold a
+    round, so keys with many unlike members take few rounds too.
     """
     side = lambda c: sets.select(F.col("content").alias(c), F.col("shingles").alias(f"of_{c}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     alike = common >= similarity * (F.size("of_a") + F.size("of_b") - common)
     members = members.withColumn("group", F.col("content"))
-    links, groups, slots = None, None, 1
-    while groups is None or not members.isEmpty():
+    links, slots = None, 1
+    while links is None or not members.isEmpty():
         slot = F.pmod(F.xxhash64("content"), F.lit(slots)).alias("slot")
         chosen = members.groupBy("key", slot).agg(F.min(F.struct("content", "group")).alias("one")).select("key", "one")
-        chosen = stored(chosen, "chosen")
         met = join_spread(members, chosen, "key").where("group != one.group")
-        pairs = met.select(F.least("content", "one.content").alias("a"), F.greatest("content", "one.content").alias("b")).distinct()
-        found = pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b")
-        links = stored(found if links is None else links.union(found), "alike")
-        groups = connected_components(links)
+        pairs = met.select(F.col("content").alias("a"), F.col("one.content").alias("b"), F.col("one.group").alias("group")).distinct()
+        found = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b", "group"), "alike")
+        links = found if links is None else links.union(found)
+        taken = found.groupBy(F.col("a").alias("content")).agg(F.min("group").alias("taken"))
         rest = members.join(chosen.select("key", F.col("one.content").alias("content")), ["key", "content"], "left_anti")
-        rest = rest.drop("group").join(groups.withColumnRenamed("node", "content"), "content", "left")
-        rest = stored(rest.select("key", "content", F.coalesce("component", "content").alias("group")), "rest")
+        rest = rest.join(taken, "content", "left").select("key", "content", F.coalesce("taken", "group").alias("group"))
         apart = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
         members = stored(rest.join(apart, "key"), "members")
         slots *= 4
-    return groups
+    return connected_components(links)
 
 
 def repeated_passages(docs: DataFrame, similarity: float = MIN_SIMILARITY, recall: float = MIN_RECALL) -> DataFrame:
