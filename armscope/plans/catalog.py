@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armscope.config import DEFAULT, ExperimentConfig
-from armscope.operators import activity, cohort, drivers, journeys, orders, reports, shaping, significance, trend
+from armscope.operators import activity, cohort, drivers, journeys, orders, reports, shaping, significance, timing, trend
 from armscope.plans import dashboard, report_job
 from armscope.session import work_dir
 from armscope.sources import merged, tables
@@ -447,6 +447,17 @@ def session_flow(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEF
     return journeys.session_flow(events, assignments, cfg)
 
 
+def arm_at_event(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Each valid event with the arm its client had last been shown, next to the assigned arm."""
+    events, assignments = _assigned(spark, data_dir, cfg)
+    return timing.arm_at_event(events, assignments, cfg)
+
+
+def time_to_purchase(spark: SparkSession, data_dir: str, cfg: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Per arm, the share of clients who have bought within each time since first exposure."""
+    return timing.time_to_purchase(events_of(spark, data_dir), cfg)
+
+
 # Reading, ingesting and saving -----------------------------------------------------------
 
 
