@@ -77,7 +77,7 @@ def parse_arc(data: bytes) -> Iterator[dict]:
     file = io.BufferedReader(_Gunzipped(data), 1 << 16)
     fields = ARC_FIELDS["1"].split()
     while line := file.readline():
-        header = line.decode("utf-8", "replace").strip()
+        header = line.decode("utf-8", "replace").rstrip()
         if not header:
             continue
         if header.startswith("filedesc://"):
@@ -85,7 +85,7 @@ def parse_arc(data: bytes) -> Iterator[dict]:
             listed = about[1].split() if len(about) > 1 and about[1].strip() else None
             fields = listed or ARC_FIELDS[about[0].split()[0]].split()
             continue
-        values = dict(zip(reversed(fields), reversed(header.rsplit(" ", len(fields) - 1))))  # a URL may hold blanks
+        values = dict(zip(reversed(fields), reversed(header.rsplit(" ", len(fields) - 1))))  # a URL may hold blanks or be blank
         length = int(values["Archive-length"])
         block = file.read(length)
         if len(block) < length:

@@ -52,3 +52,11 @@ def test_nothing(spark, tmp_path):
     (tmp_path / "arc" / "a.arc").write_bytes(record(b"filedesc://a.arc 0.0.0.0 20010203040506 text/plain", V1))
     write_warc(read_arc(spark, str(tmp_path / "arc")).withColumn("id", F.lit(1)), str(tmp_path / "warc"), order="id")
     assert read_warc(spark, str(tmp_path / "warc")).count() == 0
+
+
+def test_blank_and_missing_addresses():
+    data = record(b"filedesc://a.arc 0.0.0.0 20010203040506 text/plain", V1)
+    for address in (b"", b"   ", b"\t"):
+        data += record(address + b" 192.0.2.1 20010203040506 text/html", response(1, b"kept"))
+    rows = list(parse_arc(data))
+    assert [r["url"].strip() for r in rows] == [""] * 3 and all(r["payload"] == b"kept" and r["ip"] == "192.0.2.1" for r in rows)
