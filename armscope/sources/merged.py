@@ -1,6 +1,7 @@
 """Saved tables with one row per key, kept current by merging rows into them.
 
-A merge rewrites only the parts of the table that lose a row and adds files for new ones. The
+A merge rewrites only the parts of the table that lose a row and adds files for new ones. Rows
+that all belong to one part are written once: the record of the changes holds them. The
 list of current files is replaced last, in one step, so a merge that stops part way leaves the
 table as it was. Merging the same rows again changes nothing.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ from pyspark.sql import types as T
 
 from armscope.sources.schemas import EVENT_LOG
 
+# A merge looks its keys up in a bitmap with this many bits for each, 32 MB at most.
+BITS_PER_KEY = 32
+MOST_BITS = 1 << 28
+
 
 class MergedTable:
     """A table under ``root`` with the columns of ``schema`` and one row per ``keys``.
@@ -59,13 +65,35 @@ class MergedTable:
         return [int(name) for name in self._names(f"{self.root}/versions") if name.isdigit()]
 
     def _rows(self, parts: dict[str, list[str]]) -> DataFrame:
-        paths = [f"{self.root}/{folder}/part={part}" for part, folders in parts.items() for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        folders = [(part, folder) for part, of_part in parts.items() for folder in of_part]
+        own = [f"{self.root}/{folder}/part={part}" for part, folder in folders if folder.startswith("rows/")]
+        recorded = [f"{self.root}/{folder}" for _, folder in folders if folder.startswith("changes/")]
+        found = [self.spark.read.schema(self.schema).parquet(*own)] if own else []
+        found += [self._changes(*recorded).select("new.*")] if recorded else []
+        return reduce(DataFrame.union, found) if found else self.spark.createDataFrame([], self.schema)
+
+    def _changes(self, *paths: str) -> DataFrame:
+        state = T.StructType([T.StructField("old", self.schema), T.StructField("new", self.schema)])
+        return self.spark.read.schema(state).parquet(*paths)
 
     def read(self) -> DataFrame:
         """The table after the last complete merge; empty before the first."""
         return self._rows(self._listing(max(self.versions(), default=0))["parts"])
 
+    def _maybe_known(self, parts: dict[str, list[str]], rows: DataFrame) -> DataFrame:
+        """The table's rows whose keys are among those of ``rows``, and a few others.
+
+        A bitmap of hashed keys that every task holds picks them, so the table is read but only
+        these rows are shuffled.
+        """
+        bits = min(MOST_BITS, 1 << (BITS_PER_KEY * rows.count()).bit_length())
+        place = F.pmod(F.xxhash64(*self.keys), F.lit(bits))
+        bucket, bit = F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place)
+        seen = rows.select(bucket, bit.alias("bit")).repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+        byte = F.conv(F.hex(F.substring("bitmap", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+        known = self._rows(parts).dropna(subset=self.keys).withColumn("bucket", bucket)
+        return known.join(F.broadcast(seen), "bucket").where(F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1).select(self.schema.fieldNames())
+
     def merge(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Merges ``rows`` and returns what changed: structs ``old`` (NULL for a new key) and ``new``.
 
@@ -74,33 +102,39 @@ class MergedTable:
         """
         done = self.versions()
         version = version or max(done, default=0) + 1
-        state = T.StructType([T.StructField("old", self.schema), T.StructField("new", self.schema)])
         if version in done:
-            return self.spark.read.schema(state).parquet(f"{self.root}/{self._listing(version)['changes']}")
+            return self._changes(f"{self.root}/{self._listing(version)['changes']}")
         parts = self._listing(max((v for v in done if v < version), default=0))["parts"]
         name = f"{version:012d}-{uuid.uuid4().hex[:8]}"
 
         columns = self.schema.fieldNames()
         whole = F.struct(*columns)
-        fresh = self.combine(rows.select(columns))
-        known = self._rows(parts).join(fresh.select(self.keys), self.keys, "left_semi").select(columns)
-        now = self.combine(known.unionByName(fresh)).select(*self.keys, whole.alias("new"))
+        rows = rows.select(columns)
+        known = self._rows({})
+        if parts:
+            self._maybe_known(parts, rows).write.parquet(f"{self.root}/met/{name}")
+            known = self.spark.read.schema(self.schema).parquet(f"{self.root}/met/{name}")
+        now = self.combine(known.unionByName(rows)).select(*self.keys, whole.alias("new"))
         before = known.select(*self.keys, whole.alias("old"))
         changed = now.join(before, self.keys, "left").where(~F.col("new").eqNullSafe(F.col("old"))).select("old", "new")
         changed.write.parquet(f"{self.root}/changes/{name}")
-        changes = self.spark.read.schema(state).parquet(f"{self.root}/changes/{name}")
-
-        losing = changes.where("old IS NOT NULL").select("old.*").select(self.part.cast("string").alias("part")).distinct()
-        rewritten = {row.part: parts[row.part] for row in losing.collect()}  # names of parts
-        current = changes.select("new.*")
-        if rewritten:
-            current = current.union(self._rows(rewritten).join(current.select(self.keys), self.keys, "left_anti").select(columns))
-        current.withColumn("part", self.part.cast("string")).hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.root}/rows/{name}")
-        parts = {part: folders for part, folders in parts.items() if part not in rewritten}
-        for folder in self._names(f"{self.root}/rows/{name}"):
-            if folder.startswith("part="):
-                part = folder.removeprefix("part=")
-                parts[part] = [*parts.get(part, []), f"rows/{name}"]
+        changes = self._changes(f"{self.root}/changes/{name}")
+
+        current, part = changes.select("new.*"), self.part.cast("string").alias("part")
+        losing = changes.where("old IS NOT NULL").select("old.*")
+        touched = current.select(part, F.lit(False).alias("loses")).union(losing.select(part, F.lit(True))).distinct().collect()  # names of parts
+        rewritten = {row.part: parts[row.part] for row in touched if row.loses}
+        if len(touched) == 1 and not rewritten:
+            parts = {**parts, touched[0].part: [*parts.get(touched[0].part, []), f"changes/{name}"]}
+        elif touched:
+            if rewritten:
+                current = current.union(self._rows(rewritten).join(current.select(self.keys), self.keys, "left_anti").select(columns))
+            current.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.root}/rows/{name}")
+            parts = {part: folders for part, folders in parts.items() if part not in rewritten}
+            for folder in self._names(f"{self.root}/rows/{name}"):
+                if folder.startswith("part="):
+                    part = folder.removeprefix("part=")
+                    parts[part] = [*parts.get(part, []), f"rows/{name}"]
         self._commit(version, {"parts": parts, "changes": f"changes/{name}"})
         return changes
 

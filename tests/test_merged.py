@@ -54,6 +54,17 @@ def test_stopped_merge_leaves_the_table(spark, log, monkeypatch):
     assert_same_rows(table.read().collect(), expected)
 
 
+def test_merge_leaves_unrelated_rows_alone(spark, log):
+    events, _ = log
+    table = merged.event_table(spark, tempfile.mkdtemp(prefix="armscope-unrelated-"))
+    table.merge(events.where("event_id % 50 != 0"))
+    delivery = events.where("event_id % 50 <= 1")
+    met = table._maybe_known(table._listing(1)["parts"], delivery)
+    again = table.read().join(delivery.select(merged.EVENT_KEYS), merged.EVENT_KEYS, "left_semi")
+    assert again.count() > 0 and again.select(met.columns).exceptAll(met).count() == 0
+    assert met.count() < again.count() + table.read().count() / 10
+
+
 def test_daily_merge(spark):
     folder = data_dir("sf0.001")
     assert_same_rows(catalog.event_table_merge(spark, folder).collect(), duck(folder).execute(CLEAN_EVENTS).fetchall())
