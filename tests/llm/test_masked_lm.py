@@ -25,6 +25,17 @@ def test_word_order_and_odd_texts(spark):
     assert rows[904].n_tokens == 30000 and np.isfinite(rows[904].log_likelihood)
 
 
+@pytest.mark.parametrize("held", [1, masked_lm.HELD_WORDS])
+def test_words_beyond_the_frequent_ones_count_as_themselves(spark, monkeypatch, held):
+    monkeypatch.setattr(masked_lm, "HELD_WORDS", held)
+    letters = "abcdefghij"
+    frequent = " ".join(f"q{a}{b}" for a in letters for b in letters)
+    docs = [(i, frequent) for i in range(60)] + [(100 + i, "qaa house qaa") for i in range(40)] + [(200, "qaa mouse qaa"), (200, "qaa mouse qaa"), (201, "qaa louse qaa")]
+    rows = {r.doc_id: r for r in score_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert rows[100].log_likelihood - rows[201].log_likelihood == pytest.approx(np.log(40))
+    assert rows[200].log_likelihood - rows[201].log_likelihood == pytest.approx(np.log(2))
+
+
 def test_network_approaches_the_counts():
     rng = np.random.default_rng(1)
     counts = np.zeros((masked_lm.TOKENS**2, masked_lm.TOKENS))
