@@ -54,15 +54,16 @@ def test_stopped_merge_leaves_the_table(spark, log, monkeypatch):
     assert_same_rows(table.read().collect(), expected)
 
 
-def test_merge_leaves_unrelated_rows_alone(spark, log):
-    events, _ = log
+def test_merge_leaves_unrelated_rows_alone(spark):
+    columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in merged.EVENT_LOG if f.name not in merged.EVENT_KEYS]
+    events = spark.range(2000).selectExpr("id AS event_id", "concat('c', id % 90) AS client_id", "'view' AS event_name", "'{}' AS event_data", *columns)
     table = merged.event_table(spark, tempfile.mkdtemp(prefix="armscope-unrelated-"))
-    table.merge(events.where("event_id % 50 != 0"))
-    delivery = events.where("event_id % 50 <= 1")
-    met = table._maybe_known(table._listing(1)["parts"], delivery)
-    again = table.read().join(delivery.select(merged.EVENT_KEYS), merged.EVENT_KEYS, "left_semi")
-    assert again.count() > 0 and again.select(met.columns).exceptAll(met).count() == 0
-    assert met.count() < again.count() + table.read().count() / 10
+    table.merge(events.where("event_id < 1950"))
+    delivery = events.where("event_id >= 1900")
+    met = {row.event_id for row in table._maybe_known(table._listing(1)["parts"], delivery).collect()}
+    assert met >= set(range(1900, 1950)) and len(met) < 250
+    assert table.merge(delivery).count() == 50
+    assert sorted(row.event_id for row in table.read().collect()) == list(range(2000))
 
 
 def test_daily_merge(spark):
