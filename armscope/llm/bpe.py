@@ -24,7 +24,7 @@ from armscope.llm.hashing import portions
 
 # How byte-level vocabularies split a text before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 100_000  # about 30 MB in each worker
 MEMO_CHARS = 32
 
 

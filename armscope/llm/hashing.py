@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IS_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 _SALTS = np.random.default_rng(20).integers(1, 1 << 63, size=256, dtype=np.uint64) | np.uint64(1)
@@ -51,7 +51,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
     up, down = np.full(size, _BASE, dtype=np.uint64), np.full(size, inverse, dtype=np.uint64)
@@ -84,7 +84,7 @@ def hash_words(texts, bytes_as: bytes = _LOWER, prefix: int | None = None) -> tu
         part = whole[at:stop]
         edges = np.flatnonzero(np.diff(_IS_WORD[part], prepend=False, append=False))
         first, last = edges[::2], edges[1::2]
-        up, down = _powers(1 << max(16, int(len(part)).bit_length()))
+        up, down = _powers(max(SLICE_BYTES, len(part)))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_SALTS[part] * up[: len(part)], dtype=np.uint64)))
         until = last if prefix is None else np.minimum(last, first + prefix)
         hashes.append(mixed((sums[until] - sums[first]) * down[first]))
