@@ -1,7 +1,7 @@
 """Passages that repeat across documents.
 
 Two kinds of units are compared. Paragraphs (lines of a text) find near copies: MinHash bands,
-tuned for recall, bring similar ones together and their exact Jaccard similarity decides.
+tuned for recall, pick those that may have one, and their exact Jaccard similarity decides.
 Windows of thirty words that begin at words chosen by content find exact copies wherever they
 were pasted, also inside a paragraph or across several. Connected components of alike units
 keep one occurrence; the others are joined where they overlap and reported.
@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from armscope.llm.components import connected_components, join_spread, stored
+from armscope.llm.components import join_spread, stored
 from armscope.llm.hashing import hash_words, mixed, portions
+from armscope.llm.set_join import link_components
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -99,34 +100,15 @@ def units(texts) -> dict[str, np.ndarray]:
     }
 
 
-def _alike_groups(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """(node, component) of the contents that are linked by similarity.
+def _alike_groups(paragraphs: DataFrame, min_pct: int) -> DataFrame:
+    """(content, group) of the paragraphs (content, text) that are linked by similarity.
 
-    ``members`` (key, content) says which contents met. In each round some members of every key
-    are compared with all its others, then leave the key. Whoever is alike takes over the
-    group of the member it was compared with, and members of one group aren't compared again, so
-    large groups of copies are done after the first round. The number compared grows fourfold a
-    round, so keys with many unlike members take few rounds too.
+    They are joined on their rarest shingles, not compared key by key: thousands of variants
+    of one text share a key though few of them are alike.
     """
-    side = lambda c: sets.select(F.col("content").alias(c), F.col("shingles").alias(f"of_{c}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    alike = common >= similarity * (F.size("of_a") + F.size("of_b") - common)
-    members = members.withColumn("group", F.col("content"))
-    links, slots = None, 1
-    while links is None or not members.isEmpty():
-        slot = F.pmod(F.xxhash64("content"), F.lit(slots)).alias("slot")
-        chosen = members.groupBy("key", slot).agg(F.min(F.struct("content", "group")).alias("one")).select("key", "one")
-        met = join_spread(members, chosen, "key").where("group != one.group")
-        pairs = met.select(F.col("content").alias("a"), F.col("one.content").alias("b"), F.col("one.group").alias("group")).distinct()
-        found = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b", "group"), "alike")
-        links = found if links is None else links.union(found)
-        taken = found.groupBy(F.col("a").alias("content")).agg(F.min("group").alias("taken"))
-        rest = members.join(chosen.select("key", F.col("one.content").alias("content")), ["key", "content"], "left_anti")
-        rest = rest.join(taken, "content", "left").select("key", "content", F.coalesce("taken", "group").alias("group"))
-        apart = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-        members = stored(rest.join(apart, "key"), "members")
-        slots *= 4
-    return connected_components(links)
+    named = link_components(paragraphs.withColumnRenamed("content", "doc_id"), SHINGLE_WORDS, min_pct)
+    linked = stored(named.where("doc_id != component_id").select(F.col("doc_id").alias("content"), F.col("component_id").alias("group")), "alike")
+    return linked.union(linked.select(F.col("group").alias("content"), "group").distinct())
 
 
 def repeated_passages(docs: DataFrame, similarity: float = MIN_SIMILARITY, recall: float = MIN_RECALL) -> DataFrame:
@@ -139,7 +121,7 @@ def repeated_passages(docs: DataFrame, similarity: float = MIN_SIMILARITY, recal
 
     Exact copies of 49 or more words are always found, though up to 19 words at either end may
     be left out. Paragraphs of 25 or more words are found as near copies from ``similarity`` on
-    (Jaccard, 5-word shingles) with a probability of at least ``recall``.
+    (Jaccard, 5-word shingles; whole hundredths) with a probability of at least ``recall``.
     """
     docs = docs.select("doc_id", "text")
     bands, rows = tune_bands(similarity, recall)
@@ -164,20 +146,22 @@ def repeated_passages(docs: DataFrame, similarity: float = MIN_SIMILARITY, recal
     exact = keys.where("first = last").select(F.col("first").alias("content")).distinct()
 
     # Unlike contents under one key.
-    members = offers.join(keys.where("first != last").select("key"), "key").groupBy("key", "content")
-    members = stored(members.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "met")
-    wanted = members.groupBy("content").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    members = join_spread(offers, keys.where("first != last").select("key"), "key").groupBy("key", "content")
+    members = members.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).groupBy("content")
+    members = stored(members.agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n")), "met")
+    wanted = members.select("doc_id").distinct()
 
-    def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             found = units(batch["text"])
             n = len(found["begins"])
-            sets = [np.unique(s).view(np.int64) for s in np.split(found["shingles"], found["begins"][1:])] if n else []
-            yield pd.DataFrame({"content": found["content"][:n], "shingles": sets})
+            encoded = [(t or "").encode("utf-8", "replace") for t in batch["text"]]
+            places = zip(found["text"][:n], found["start"][:n], found["end"][:n])
+            yield pd.DataFrame({"content": found["content"][:n], "text": [encoded[i][start:end].decode() for i, start, end in places]})
 
-    sets = docs.join(wanted, "doc_id").mapInPandas(shingled, "content long, shingles array<long>")
-    sets = stored(sets.join(members.select("content").distinct(), "content").dropDuplicates(["content"]), "shingles")
-    groups = _alike_groups(members.select("key", "content"), sets, similarity).withColumnsRenamed({"node": "content", "component": "group"})
+    met = docs.join(wanted, "doc_id").mapInPandas(paragraphs, "content long, text string")
+    met = stored(met.join(members.select("content"), "content").dropDuplicates(["content"]), "paragraphs")
+    groups = _alike_groups(met, round(100 * similarity))
     often = members.where("n > 1").select("content")
     groups = exact.union(often).distinct().join(groups, "content", "full").withColumn("group", F.coalesce("group", "content"))
 

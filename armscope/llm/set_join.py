@@ -1,8 +1,8 @@
 """Exact Jaccard join of documents on word n-grams, size-aware.
 
-Small sets are joined by enumerating fixed-size subsets: at the thresholds allowed here, two
-small sets link only if they are equal or one is the other and one element more, so a set of
-n elements offers itself and its n subsets of n - 1. Large sets are joined over inverted
+Small sets are joined by enumerating fixed-size subsets: up to a size that depends on the
+threshold, two sets link only if they are equal or one is the other and one element more, so a
+set of n elements offers itself and its n subsets of n - 1. Large sets are joined over inverted
 lists: each offers its rarest elements, as many as any partner must share at least one of.
 The boundary between the two is where enumeration stops being cheaper than reading lists.
 
@@ -152,10 +152,10 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
     document: doc_id, n_shingles (size of its set) and component_id, the smallest doc_id
     reachable over links with 100 * intersection >= min_pct * union. A text of fewer words
     than an n-gram is one element; a text without words links with nothing.
-    ``min_pct`` must be 80 or more.
+    The lower ``min_pct``, the more elements each document offers to the join.
     """
-    if not 80 <= min_pct <= 100:
-        raise ValueError("min_pct must lie between 80 and 100")
+    if not 1 <= min_pct <= 100:
+        raise ValueError("min_pct must lie between 1 and 100")
     docs = docs.select("doc_id", "text")
     context = docs.sparkSession.sparkContext
 

@@ -2,6 +2,8 @@
 
 import random
 
+from armscope.llm import set_join
+from armscope.llm.components import stored
 from armscope.llm.passages import remove_passages, repeated_passages, tune_bands, units
 
 
@@ -58,6 +60,26 @@ def test_near_copies_of_paragraphs_match_a_direct_search(spark):
     assert len(wanted) > 30 and len(found & wanted) >= 0.95 * len(wanted)
 
 
+def test_many_unlike_variants_of_one_paragraph(spark, monkeypatch):
+    """Variants that share most band keys, but few of them alike, aren't compared in all pairs."""
+    rng = random.Random(12)
+    base, variants = prose(rng, 90), 300
+    docs = [(i, " ".join(f"own{i}x{k}" if k % 18 == i % 18 else w for k, w in enumerate(base))) for i in range(variants)]
+    docs.append((variants, docs[7][1].replace(base[-1], "changed")))
+    compared = []
+
+    def counted(df, purpose):
+        table = stored(df, purpose)
+        if purpose in ("nearest", "pairs"):
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(set_join, "stored", counted)
+    rows = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.kept_doc_id) for r in rows if r.n_words == 90] == [(variants, 7)]
+    assert 0 < sum(compared) < 5 * variants
+
+
 def test_one_changed_word_in_a_paragraph(spark):
     rng = random.Random(4)
     words = prose(rng, 60)

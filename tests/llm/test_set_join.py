@@ -72,6 +72,12 @@ def test_lower_threshold_on_longer_shingles(spark, monkeypatch, boundary):
     assert rows == expected(docs, 80, 5) and rows != expected(docs, 90, 5)
 
 
+def test_half_alike(spark):
+    docs = made_docs()
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in link_components(spark.createDataFrame(docs, "doc_id long, text string"), 3, 50).collect()}
+    assert rows == expected(docs, 50) and rows != expected(docs, 80)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = [(5, "x y z w"), (2, "X y z w"), (9, None), (8, None), (7, "other words here")]
     table = spark.createDataFrame(docs, "doc_id long, text string")
