@@ -32,6 +32,8 @@ MIN_PCT = 90
 # order in which elements are offered, never the result.
 COUNTER_BITS = 22
 COUNTERS_PER_SLICE = 4096
+# Members of a list that all others are compared with before any two that are still apart.
+OTHERS_FIRST = 64
 
 
 def gram_set(words: np.ndarray, size: int = NGRAM) -> np.ndarray:
@@ -203,16 +205,27 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
     links = stored(verified(stored(nearest, "nearest")), "links")
     groups = stored(connected_components(links), "groups")
 
-    # Members of one list that are still apart.
-    everyone = followers.select("key", "set_id", "size", "place").union(followers.select("key", "rep_set_id", "rep_size", "rep_place").distinct())
-    placed = join_spread(everyone, groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    placed = stored(placed, "placed")
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    placed = stored(join_spread(placed, apart, "key"), "apart")
-    side = lambda p: placed.select("key", *(F.col(c).alias(f"{p}{c}") for c in ("set_id", "size", "place", "component")))
-    across = side("a_").join(side("b_"), "key").where("a_component < b_component").where(_may_link("a_", "b_", min_pct))
-    pairs = stored(across.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct(), "pairs")
-    groups = connected_components(links.union(verified(pairs))).withColumnsRenamed({"node": "set_id"})
+    # Members of one list that are still apart: first each is compared with a few others, which
+    # joins most of a large group, then all whose components still differ.
+    members = followers.select("key", "set_id", "size", "place").union(followers.select("key", "rep_set_id", "rep_size", "rep_place").distinct())
+    for few in (True, False):
+        placed = join_spread(members, groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        placed = stored(placed, "placed")
+        apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+        placed = stored(join_spread(placed, apart, "key"), "apart")
+        chosen = placed
+        if few:
+            slot = F.pmod(F.xxhash64("set_id"), F.lit(OTHERS_FIRST)).alias("slot")
+            chosen = placed.groupBy("key", slot).agg(F.min(F.struct("set_id", "size", "place", "component")).alias("one")).select("key", "one.*")
+        side = lambda p, df: df.select("key", *(F.col(c).alias(f"{p}{c}") for c in ("set_id", "size", "place", "component")))
+        across = side("a_", placed).join(side("b_", chosen), "key").where("a_component != b_component" if few else "a_component < b_component")
+        ends = F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")
+        across = across.where(_may_link("a_", "b_", min_pct)).select(*ends).distinct()
+        pairs = stored(across if few else across.join(pairs, ["a", "b"], "left_anti"), "pairs")
+        links = stored(links.union(verified(pairs)), "links")
+        groups = connected_components(links)
+        members = placed.drop("component")
+    groups = groups.withColumnsRenamed({"node": "set_id"})
 
     named = first_docs.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
