@@ -24,7 +24,8 @@ from armscope.llm.hashing import portions
 
 # How byte-level vocabularies split a text before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMO_ENTRIES = 100_000  # about 30 MB in each worker
+# Pre-tokens whose ids a worker remembers: about 20 MB for each 100,000.
+MEMO_ENTRIES = 100_000
 MEMO_CHARS = 32
 
 
@@ -39,29 +40,37 @@ def byte_letters() -> list[str]:
 
 
 class _Memo(dict):
-    """Packed ids of pre-tokens; computes what is missing and keeps the short ones."""
+    """Packed ids of pre-tokens; computes what is missing and keeps the short ones.
 
-    def __init__(self, encode):
-        self.encode = encode
+    When half of the entries are used, they become the older half and replace the one before;
+    what is met again moves back. So frequent pre-tokens stay however many rare ones pass.
+    """
+
+    def __init__(self, encode, entries: int):
+        self.encode, self.half, self.older = encode, max(1, entries // 2), {}
 
     def __missing__(self, word: str) -> bytes:
-        packed = self.encode(word.encode("utf-8", "replace"))
+        packed = self.older.get(word) or self.encode(word.encode("utf-8", "replace"))
         if len(word) <= MEMO_CHARS:
-            if len(self) >= MEMO_ENTRIES:
+            if len(self) >= self.half:
+                self.older = dict(self)
                 self.clear()
             self[word] = packed
         return packed
 
 
 class BytePairCodec:
-    """Encoder and decoder of one vocabulary; can be sent to executors."""
+    """Encoder and decoder of one vocabulary; can be sent to executors.
+
+    ``memo_entries`` pre-tokens are remembered with their ids: more take memory and save time.
+    """
 
-    def __init__(self, tokens: list[bytes], merges: dict[int, tuple[int, int]], specials: dict[str, int]):
-        self.tokens, self.merges, self.specials = tokens, merges, specials
+    def __init__(self, tokens: list[bytes], merges: dict[int, tuple[int, int]], specials: dict[str, int], memo_entries: int = MEMO_ENTRIES):
+        self.tokens, self.merges, self.specials, self.memo_entries = tokens, merges, specials, memo_entries
         self._prepare()
 
     @classmethod
-    def from_file(cls, path: str) -> BytePairCodec:
+    def from_file(cls, path: str, memo_entries: int = MEMO_ENTRIES) -> BytePairCodec:
         """Reads a tokenizer file (JSON with ``model.vocab`` and ``model.merges``)."""
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -76,20 +85,20 @@ class BytePairCodec:
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             merges[vocab[left] << 32 | vocab[right]] = (rank, vocab[left + right])
-        return cls(tokens, merges, {t["content"]: t["id"] for t in added})
+        return cls(tokens, merges, {t["content"]: t["id"] for t in added}, memo_entries)
 
     def _prepare(self) -> None:
         single = {token: i for i, token in enumerate(self.tokens) if len(token) == 1}
         self._byte_ids = [single[bytes([b])] for b in range(256)]
         self._split = regex.compile(PRE_TOKENS).findall
         self._special_split = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")").split if self.specials else None
-        self._memo = _Memo(self._merge)
+        self._memo = _Memo(self._merge, self.memo_entries)
 
     def __getstate__(self):
-        return self.tokens, self.merges, self.specials
+        return self.tokens, self.merges, self.specials, self.memo_entries
 
     def __setstate__(self, state):
-        self.tokens, self.merges, self.specials = state
+        self.tokens, self.merges, self.specials, self.memo_entries = state
         self._prepare()
 
     @staticmethod

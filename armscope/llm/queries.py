@@ -23,6 +23,8 @@ from armscope.llm import (
 
 VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
+# Encoding alone leaves a worker room for more than it has within the corpus pipeline.
+ROUND_TRIP_MEMO = 800_000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,14 +56,14 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.count_secrets(_table(spark, data_dir, "documents"))
 
 
-def codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
+def codec(tokenizer_dir: str | None = None, memo_entries: int = bpe.MEMO_ENTRIES) -> bpe.BytePairCodec:
     """The byte-level vocabulary in a folder, by default the one TOKENIZER_DIR names."""
-    return bpe.BytePairCodec.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return bpe.BytePairCodec.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), memo_entries)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text of each document."""
-    return bpe.round_trip_digests(_table(spark, data_dir, "documents"), codec())
+    return bpe.round_trip_digests(_table(spark, data_dir, "documents"), codec(memo_entries=ROUND_TRIP_MEMO))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

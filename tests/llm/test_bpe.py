@@ -35,6 +35,16 @@ def test_ids_equal_the_library(codec):
         assert codec.decode(codec.encode(text)) == library.decode(expected, skip_special_tokens=False) == text
 
 
+def test_frequent_words_stay_remembered():
+    codec = BytePairCodec.from_file(PATH, memo_entries=8)
+    merged, merge = [], codec._memo.encode
+    codec._memo.encode = lambda word: merged.append(word) or merge(word)
+    for i in range(500):
+        codec.encode(f"the{chr(10)}{i:03}")
+    assert merged.count(b"the") == 1 and merged.count(b"007") == 1
+    assert len(codec._memo) + len(codec._memo.older) <= 8
+
+
 def test_digests_per_document(spark, codec):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, n_tokens string")
     rows = {r.doc_id: r for r in round_trip_digests(docs, codec).collect()}
