@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from itertools import chain
 from zlib import crc32
@@ -22,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from armscope.llm.components import stored
 from armscope.llm.hashing import portions
@@ -32,18 +34,28 @@ END_TOKEN = 1
 # Lengths are told apart in steps of a 512th of a sequence, so the program has 512 rows at most.
 STEPS = 512
 MEMO_ENTRIES = 1_000_000
-MEMO_BYTES = 32
-_WORD_WITH_STOP = re.compile(rb"([A-Za-z])([.,;:!?])")
+MEMO_CHARS = 32
+# Runs of Latin letters, unless an accent or another letter may follow, and what else stands
+# between white space.
+_PIECES = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])|[^ \t-\r]+").findall
+_PLAIN_WORD = re.compile(r"[a-zß-öø-ÿ]+").fullmatch
+# Letters that may change together with their neighbours; Latin ones and typographic marks don't.
+_COMPOSING = re.compile(r"[^\x00-\u02ff\u2000-\u206f]").search
 NEAR_OPTIMAL = 1e-4  # how far the number of sequences may lie above the program's lower bound
 MOST_ROUNDS = 2_000
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokenizer:
     """Token ids of whole texts by a vocabulary that never joins characters across white space.
 
     Words between ASCII white space are encoded by the tokenizers library and remembered; so that
-    fewer differ, stops after a word are set apart and plain texts put in lower case, as the
-    vocabulary does anyway.
+    fewer differ, what follows a word's letters is set apart and Latin texts are put in lower case,
+    as the vocabulary does anyway. Words of such letters alone need no more of that and go straight
+    to the vocabulary's merges.
     """
 
     def __init__(self, definition: str, end_token: int = END_TOKEN):
@@ -60,7 +72,9 @@ class WordTokenizer:
         self._library = Tokenizer.from_str(self.definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._merges = Tokenizer(self._library.model)
+        self._merges.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._known: dict[str, bytes] = {}
 
     def __getstate__(self):
         return self.definition, self.end_token
@@ -70,24 +84,26 @@ class WordTokenizer:
         self._start()
 
     @staticmethod
-    def _words(text: str | None) -> list[bytes]:
-        data = (text or "").encode("utf-8", "replace")
-        if data.isascii() and b"<|" not in data:  # the names of special tokens keep their case
-            data = data.lower()
-        return _WORD_WITH_STOP.sub(rb"\1 \2", data).split()
+    def _words(text: str | None) -> list[str]:
+        text = text or ""
+        if "<|" not in text and not _COMPOSING(text):  # the names of special tokens keep their case
+            text = text.lower()
+        return _PIECES(text)
 
     def encode(self, texts) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers, with the end token last."""
         words, known = [self._words(text) for text in texts], self._known
         if len(known) > MEMO_ENTRIES:
             known.clear()
-        missing = list(set(chain.from_iterable(words)).difference(known))
-        encoded = self._library.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, encoded))
-        end = np.array([self.end_token], "<u4").tobytes()
+        missing = set(chain.from_iterable(words)).difference(known)
+        plain = [w for w in missing if _PLAIN_WORD(w)]
+        for library, some in ((self._merges, plain), (self._library, list(missing.difference(plain)))):
+            encoded = library.encode_batch_fast(some, add_special_tokens=False)
+            known.update((w, pack_ids(e.ids)) for w, e in zip(some, encoded))
+        end = pack_ids([self.end_token])
         out = [b"".join([*map(known.__getitem__, text), end]) for text in words]
         for word in missing:
-            if len(word) > MEMO_BYTES:
+            if len(word) > MEMO_CHARS:
                 del known[word]
         return out
 

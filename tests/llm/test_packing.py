@@ -25,6 +25,16 @@ def test_ids_equal_the_library():
     assert ours.encode([None]) == ours.encode([""])
 
 
+def test_latin_words_are_remembered_once():
+    library, ours = Tokenizer.from_file(VOCABULARY), WordTokenizer.from_file(VOCABULARY)
+    ours.encode(["Élève ÉLÈVE, élève***", "“élève”"])
+    assert ours._known.keys() == {"élève", ",", "***", "“élève”"}
+    letters = [chr(i) for i in range(32, 0x300)] + ["’", "…", "\u2003"]
+    texts = [f"{a}{c}{b} {c}" for c in letters for a in ("", "x", "É", ".") for b in ("", "y", "é", ",", "'s")]
+    for text, ids in zip(texts, ours.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids + [1], ascii(text)
+
+
 def test_knapsack_is_optimal():
     rng = np.random.default_rng(2)
     for _ in range(20):
