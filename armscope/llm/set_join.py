@@ -9,6 +9,9 @@ The boundary between the two is where enumeration stops being cheaper than readi
 Groups of near copies are not expanded into all pairs. Each list links its members to one
 representative first; then only members that are still in different components are compared.
 No link between different components is lost, so components are exact.
+
+Pairs are first judged by short sketches, which never reject a link, so that whole sets are
+built and moved only for the few pairs that are left.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ COUNTER_BITS = 22
 COUNTERS_PER_SLICE = 4096
 # Members of a list that all others are compared with before any two that are still apart.
 OTHERS_FIRST = 64
+SKETCH = [f"sketch_{i}" for i in range(8)]
 
 
 def gram_set(words: np.ndarray, size: int = NGRAM) -> np.ndarray:
@@ -51,6 +55,14 @@ def _fingerprint(grams: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """512 bits as eight integers: each tells whether the elements that fall on it are odd in
+    number. Two sets differ in at least as many elements as their sketches differ in bits."""
+    bits = 64 * len(SKETCH)
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def element_frequencies(docs: DataFrame, ngram: int) -> np.ndarray:
     """Approximate number of documents that hold an element, by the low bits of its hash."""
 
@@ -163,10 +175,16 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
-            sets = [(len(g), _fingerprint(g)) for g in _sets(batch["text"], ngram)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [n for n, _ in sets], "set_id": [f for _, f in sets]})
-
-    signed = stored(docs.mapInPandas(sign, "doc_id long, n_shingles long, set_id long"), "signed")
+            sets = [(len(g), _fingerprint(g), *parity_sketch(g)) for g in _sets(batch["text"], ngram)]
+            out = pd.DataFrame(sets, columns=["n_shingles", "set_id", *SKETCH])
+            out.insert(0, "doc_id", batch["doc_id"])
+            yield out
+
+    signed = stored(docs.mapInPandas(sign, "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{c} long" for c in SKETCH)), "signed")
+    # One document and the sketch of each different set.
+    different = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ("n_shingles", *SKETCH)))
+    different = stored(different, "different")
+    first_docs = different.select("set_id", "doc_id")
     frequencies = element_frequencies(docs, ngram)
     levels = context.broadcast(np.minimum(255, 8 * np.log2(np.maximum(frequencies, 1))).astype(np.uint8))
     offers = _offers(docs, levels, size_boundary(frequencies, min_pct), ngram, min_pct)
@@ -181,23 +199,24 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
     lists = stored(offers.join(shared, "key").withColumn("tag", tag).where(possible).distinct(), "lists")
     heads = lists.where("tag = first").select("key", *(F.col(c).alias(f"rep_{c}") for c in ("set_id", "size", "place")))
     followers = stored(join_spread(lists.where("tag != first").drop("tag", "first"), heads, "key"), "followers")
-    members = followers.select("set_id").union(followers.select("rep_set_id")).distinct()
-    first_docs = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first_docs.join(members, "set_id").select("doc_id")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             sets = list(_sets(batch["text"], ngram))
-            yield pd.DataFrame({"set_id": [_fingerprint(g) for g in sets], "size": [len(g) for g in sets], "grams": [g.astype(np.uint32).view(np.int32) for g in sets]})
-
-    # 32 bits tell the elements of two sets apart.
-    sets = stored(docs.join(wanted, "doc_id").mapInPandas(grams, "set_id long, size int, grams array<int>"), "sets")
+            yield pd.DataFrame({"set_id": [_fingerprint(g) for g in sets], "grams": [g.astype(np.uint32).view(np.int32) for g in sets]})
 
     def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda c: sets.select(F.col("set_id").alias(c), F.col("size").alias(f"size_{c}"), F.col("grams").alias(f"grams_{c}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b")
-        common = F.size(F.array_intersect("grams_a", "grams_b"))
-        return both.where((100 + min_pct) * common >= min_pct * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+        known = lambda c: different.select(F.col("set_id").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in ("doc_id", "n_shingles", *SKETCH)))
+        sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
+        apart = sum(F.bit_count(F.col(f"{x}_a").bitwiseXOR(F.col(f"{x}_b"))) for x in SKETCH)
+        close = join_spread(join_spread(pairs, known("a"), "a"), known("b"), "b").where((100 + min_pct) * apart <= (100 - min_pct) * sizes)
+        close = stored(close.select("a", "b", "doc_id_a", "doc_id_b", sizes.alias("sizes")), "close")
+        wanted = stored(close.select(F.col("doc_id_a").alias("doc_id")).union(close.select("doc_id_b")).distinct(), "wanted")
+        # 32 bits tell the elements of two sets apart.
+        sets = stored(docs.join(wanted, "doc_id").mapInPandas(grams, "set_id long, grams array<int>"), "sets")
+        side = lambda c: sets.select(F.col("set_id").alias(c), F.col("grams").alias(f"grams_{c}"))
+        both = close.join(side("a"), "a").join(side("b"), "b")
+        return both.where((100 + min_pct) * F.size(F.array_intersect("grams_a", "grams_b")) >= min_pct * F.col("sizes")).select("a", "b")
 
     # Each set is compared with the representative that it shares its rarest element with.
     near = followers.where(_may_link("", "rep_", min_pct))
@@ -230,7 +249,7 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
     named = first_docs.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = join_spread(named.drop("doc_id"), smallest, "component").select("set_id", "component_id")
-    return join_spread(signed, names, "set_id", "left").select(
+    return join_spread(signed.drop(*SKETCH), names, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 

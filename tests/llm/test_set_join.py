@@ -78,6 +78,15 @@ def test_half_alike(spark):
     assert rows == expected(docs, 50) and rows != expected(docs, 80)
 
 
+def test_sketches_never_reject_a_link():
+    rng = np.random.default_rng(9)
+    for size in (1, 5, 300, 5000):
+        a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        b = np.append(a[size // 10 :], rng.integers(0, 1 << 63, size // 20, dtype=np.uint64))
+        differing = sum(int(x).bit_count() for x in (set_join.parity_sketch(a) ^ set_join.parity_sketch(b)).view(np.uint64))
+        assert differing <= len(np.setxor1d(a, b))
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = [(5, "x y z w"), (2, "X y z w"), (9, None), (8, None), (7, "other words here")]
     table = spark.createDataFrame(docs, "doc_id long, text string")
