@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from armscope.session import work_dir
 
+# Bits in one of Spark's bitmaps, and how many bitmaps tell the keys of a table apart at most.
+BITMAP_BITS = 1 << 15
+MAX_BITMAPS = 1 << 12
+BITS_PER_KEY = 16
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a new table in the shared checkpoint folder and read again: later
@@ -20,12 +25,29 @@ def join_spread(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     """Joins on ``key`` so that a key with a large share of ``left`` doesn't stay in one task.
 
     A second key derived from the first gives both sides their own exchange even where one
-    is already grouped by the key, and Spark splits the partitions of such a join by size.
+    is already grouped by the key, and Spark splits the partitions of such a join by size. It is
+    one bit, which hardly adds to what is shuffled.
     """
-    spread = lambda df: df.withColumn("_spread", F.xxhash64(key))
+    spread = lambda df: df.withColumn("_spread", F.xxhash64(key).bitwiseAND(F.lit(1)))
     return spread(left).join(spread(right), [key, "_spread"], how).drop("_spread")
 
 
+def may_match(df: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
+    """``df`` without most rows whose ``keys``, all integers, aren't in ``listed``; all others stay.
+
+    To be used before a join that keeps a small part of ``df``: the rest isn't shuffled only
+    to be dropped, which counts where rows hold whole texts. Hashed keys are looked up in a
+    broadcast bitmap of 16 bits a row of ``listed``. Beyond 8 million rows it stays at 16 MB and
+    lets more pass. ``listed`` is read twice.
+    """
+    bitmaps = min(MAX_BITMAPS, listed.count() * BITS_PER_KEY // BITMAP_BITS + 1)
+    place = F.pmod(F.xxhash64(*(F.col(k).cast("long") for k in keys)), F.lit(bitmaps * BITMAP_BITS)) + 1
+    number, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place).cast("int")
+    marks = listed.groupBy(number.alias("_number")).agg(F.bitmap_construct_agg(bit.cast("long")).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return df.join(F.broadcast(marks), (number == F.col("_number")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by one of
     its nodes.

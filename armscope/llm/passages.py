@@ -10,13 +10,14 @@ keep one occurrence; the others are joined where they overlap and reported.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from armscope.llm.components import join_spread, stored
+from armscope.llm.components import join_spread, may_match, stored
 from armscope.llm.hashing import hash_words, mixed, portions
 from armscope.llm.set_join import link_components
 
@@ -54,8 +55,8 @@ def _sliding(combine, values: np.ndarray, size: int) -> np.ndarray:
     return combine(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def units(texts) -> dict[str, np.ndarray]:
-    """Paragraphs of 25 or more words, then windows, of some texts, as arrays.
+def units(texts, windows: bool = True) -> dict[str, np.ndarray]:
+    """Paragraphs of 25 or more words, then windows if wanted, of some texts, as arrays.
 
     ``text`` is the text's index, ``start`` and ``end`` are bytes of it, ``word`` and
     ``end_word`` count its words, and ``content`` is a hash of the unit's words. ``shingles``
@@ -84,7 +85,7 @@ def units(texts) -> dict[str, np.ndarray]:
     # A window starts at each shingle that is the smallest of some ANCHOR_REACH neighbours.
     text_end = np.repeat(bounds[1:], np.diff(bounds))
     anchors = np.empty(0, np.int64)
-    if n >= WINDOW_WORDS:
+    if windows and n >= WINDOW_WORDS:
         smallest = _sliding(np.minimum, total, ANCHOR_REACH)
         place = np.arange(n)
         smallest[place[: len(smallest)] + ANCHOR_REACH + SHINGLE_WORDS - 1 > text_end[: len(smallest)]] = 0
@@ -127,9 +128,9 @@ def repeated_passages(docs: DataFrame, similarity: float = MIN_SIMILARITY, recal
     bands, rows = tune_bands(similarity, recall)
     salts = np.random.default_rng(5).integers(1, 1 << 63, size=(bands, rows), dtype=np.uint64) | np.uint64(1)
 
-    def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def offer(batches: Iterator[pd.DataFrame], windows: bool = True) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
-            found = units(batch["text"])
+            found = units(batch["text"], windows)
             content, ids, n = found["content"], batch["doc_id"].to_numpy()[found["text"]], len(found["begins"])
             keys = [content[n:]]  # windows meet only their equals
             for band in range(bands if n else 0):
@@ -140,27 +141,33 @@ def repeated_passages(docs: DataFrame, similarity: float = MIN_SIMILARITY, recal
             again = lambda x: np.concatenate((x[n:], np.tile(x[:n], bands)))
             yield pd.DataFrame({"key": np.concatenate(keys), "content": again(content), "doc_id": again(ids)})
 
-    offers = docs.mapInPandas(offer, "key long, content long, doc_id long")
+    schema = "key long, content long, doc_id long"
+    offers = docs.mapInPandas(offer, schema)
     keys = offers.groupBy("key").agg(F.min("content").alias("first"), F.max("content").alias("last"), F.count("*").alias("n")).where("n > 1")
     keys = stored(keys, "keys")
     exact = keys.where("first = last").select(F.col("first").alias("content")).distinct()
 
-    # Unlike contents under one key.
-    members = join_spread(offers, keys.where("first != last").select("key"), "key").groupBy("key", "content")
+    # Unlike contents under one key, which only paragraphs have.
+    mixed_keys = keys.where("first != last").select("key")
+    offers = docs.mapInPandas(partial(offer, windows=False), schema)
+    members = join_spread(may_match(offers, mixed_keys, "key"), mixed_keys, "key").groupBy("key", "content")
     members = members.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).groupBy("content")
     members = stored(members.agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n")), "met")
-    wanted = members.select("doc_id").distinct()
 
     def paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
-            found = units(batch["text"])
+            found = units(batch["text"], windows=False)
             n = len(found["begins"])
             encoded = [(t or "").encode("utf-8", "replace") for t in batch["text"]]
             places = zip(found["text"][:n], found["start"][:n], found["end"][:n])
-            yield pd.DataFrame({"content": found["content"][:n], "text": [encoded[i][start:end].decode() for i, start, end in places]})
-
-    met = docs.join(wanted, "doc_id").mapInPandas(paragraphs, "content long, text string")
-    met = stored(met.join(members.select("content"), "content").dropDuplicates(["content"]), "paragraphs")
+            texts = [encoded[i][start:end].decode() for i, start, end in places]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[found["text"][:n]], "content": found["content"][:n], "text": texts})
+
+    # Each content's text is taken from one document; only such paragraphs are moved.
+    source = ["doc_id", "content"]
+    met = may_match(docs, members, "doc_id").mapInPandas(paragraphs, "doc_id long, content long, text string")
+    met = may_match(met, members, *source).join(members.select(source), source).dropDuplicates(source)
+    met = stored(met.select("content", "text"), "paragraphs")
     groups = _alike_groups(met, round(100 * similarity))
     often = members.where("n > 1").select("content")
     groups = exact.union(often).distinct().join(groups, "content", "full").withColumn("group", F.coalesce("group", "content"))

@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armscope.llm.components import connected_components, join_spread, stored
+from armscope.llm.components import connected_components, join_spread, may_match, stored
 from armscope.llm.hashing import hash_words, mixed, portions, shingle_hashes
 
 NGRAM = 3
@@ -213,7 +213,7 @@ def link_components(docs: DataFrame, ngram: int = NGRAM, min_pct: int = MIN_PCT)
         close = stored(close.select("a", "b", "doc_id_a", "doc_id_b", sizes.alias("sizes")), "close")
         wanted = stored(close.select(F.col("doc_id_a").alias("doc_id")).union(close.select("doc_id_b")).distinct(), "wanted")
         # 32 bits tell the elements of two sets apart.
-        sets = stored(docs.join(wanted, "doc_id").mapInPandas(grams, "set_id long, grams array<int>"), "sets")
+        sets = stored(may_match(docs, wanted, "doc_id").join(wanted, "doc_id").mapInPandas(grams, "set_id long, grams array<int>"), "sets")
         side = lambda c: sets.select(F.col("set_id").alias(c), F.col("grams").alias(f"grams_{c}"))
         both = close.join(side("a"), "a").join(side("b"), "b")
         return both.where((100 + min_pct) * F.size(F.array_intersect("grams_a", "grams_b")) >= min_pct * F.col("sizes")).select("a", "b")

@@ -2,8 +2,8 @@
 
 import random
 
-from armscope.llm import set_join
-from armscope.llm.components import stored
+from armscope.llm import passages, set_join
+from armscope.llm.components import join_spread, stored
 from armscope.llm.passages import remove_passages, repeated_passages, tune_bands, units
 
 
@@ -80,6 +80,24 @@ def test_many_unlike_variants_of_one_paragraph(spark, monkeypatch):
     assert 0 < sum(compared) < 5 * variants
 
 
+def test_only_paragraphs_that_may_have_a_near_copy_are_moved(spark, monkeypatch):
+    """Two hundred unrelated documents and one edited copy: the others' keys stay out of the join."""
+    rng = random.Random(15)
+    docs = [(i, " ".join(prose(rng, 80))) for i in range(200)]
+    docs.append((200, docs[7][1].rsplit(" ", 1)[0] + " changed"))
+    moved = []
+
+    def counted(left, right, key, how="inner"):
+        if key == "key":
+            moved.append(left.count())
+        return join_spread(left, right, key, how)
+
+    monkeypatch.setattr(passages, "join_spread", counted)
+    rows = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.n_words, r.kept_doc_id) for r in rows] == [(200, 80, 7)]
+    assert len(moved) == 1 and 2 <= moved[0] <= 40
+
+
 def test_one_changed_word_in_a_paragraph(spark):
     rng = random.Random(4)
     words = prose(rng, 60)
